@@ -73,12 +73,14 @@ def shard_points(points: DataFrame, num_files: int, id_col: str = "point_id", co
         raise ValueError(f"{n} points cannot fill {num_files} files")
     q, r = divmod(n, num_files)
     ordered = with_positions(points.select(id_col, col).orderBy(id_col))
-    p = F.col("position") - 1
+    p = F.col("p")
     big = F.lit(r * (q + 1))
-    shard = F.when(p < big, F.floor(p / (q + 1))).otherwise(F.lit(r) + F.floor((p - big) / q)).cast("int")
-    start = F.when(shard < r, shard * (q + 1)).otherwise(big + (shard - r) * q)
-    return ordered.select(shard.alias("shard"), p.alias("p"), vector_text(col, " ").alias("line")).select(
-        "shard", (F.col("p") - start + 1).cast("bigint").alias("line_no"), "line"
+    shard = F.when(p < big, F.floor(p / F.lit(q + 1))).otherwise(F.lit(r) + F.floor((p - big) / F.lit(max(q, 1))))
+    start = F.when(F.col("shard") < r, F.col("shard") * (q + 1)).otherwise(big + (F.col("shard") - r) * q)
+    return (
+        ordered.select((F.col("position") - 1).alias("p"), vector_text(col, " ").alias("line"))
+        .select(shard.cast("int").alias("shard"), "p", "line")
+        .select("shard", (p - start + 1).cast("bigint").alias("line_no"), "line")
     )
 
 
