@@ -1,10 +1,10 @@
 """Lloyd's k-means on ``ARRAY<DOUBLE>`` vectors.
 
 The model is k centroids: the only thing besides scalars that reaches the
-Spark driver. Its size is checked (``MAX_MODEL_VALUES``) and it is handed to
-the tasks as one constant-folded literal, so labelling points is a narrow,
-shuffle-free projection: every point is compared with every centroid inside
-one JVM expression, and the nearest wins, the lowest cluster id on ties.
+Spark driver. Its size is checked (``MAX_MODEL_VALUES``) and it is broadcast
+to the tasks as one row, so labelling points is a narrow, shuffle-free
+projection: every point is compared with every centroid inside one JVM
+expression, and the nearest wins, the lowest cluster id on ties.
 
 One step labels the points and averages them per cluster in one two-phase
 aggregation (one ``sum`` per dimension, partial sums per task), so a cluster
@@ -16,7 +16,6 @@ distances) of the model it started from.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -73,28 +72,42 @@ def model_frame(spark: SparkSession, model: Model) -> DataFrame:
     return spark.createDataFrame(rows, "cluster_id INT, centroid ARRAY<DOUBLE>, n BIGINT")
 
 
-def _model_literal(model: Model) -> tuple[Column, Column]:
+def model_row(spark: SparkSession, model: Model) -> DataFrame:
+    """The model as one row ``_cs ARRAY<ARRAY<DOUBLE>>, _ids ARRAY<INT>`` (size-checked)."""
     model.check_size()
-    centroids = F.from_json(F.lit(json.dumps(model.centroids)), "array<array<double>>")
-    ids = F.from_json(F.lit(json.dumps(model.ids)), "array<int>")
-    return centroids, ids
+    return spark.createDataFrame([(model.centroids, model.ids)], "_cs ARRAY<ARRAY<DOUBLE>>, _ids ARRAY<INT>")
 
 
-def nearest(features: Column | str, model: Model) -> Column:
-    """``struct(cluster_id, d2)`` of the nearest centroid; lowest id on ties."""
+def with_model(points: DataFrame, model: Model) -> DataFrame:
+    """Attach the model to every point through a broadcast of its single row.
+
+    The points stay where they are (a broadcast nested-loop join with one
+    row on the build side), and the model is data, not a literal, so the
+    generated code is the same for every step and is compiled once.
+    """
     if model.k == 0:
         raise ValueError("the model has no centroids")
+    return points.crossJoin(F.broadcast(model_row(points.sparkSession, model)))
+
+
+def nearest_of(features: Column | str, centroids: Column, ids: Column) -> Column:
+    """``struct(cluster_id, d2)`` of the nearest centroid; lowest id on ties."""
     features = F.col(features) if isinstance(features, str) else features
-    centroids, ids = _model_literal(model)
     scored = F.transform(centroids, lambda c, i: F.struct(squared_distance(features, c).alias("d2"), i.alias("i")))
     best = F.array_min(scored)
     return F.struct(F.element_at(ids, best["i"] + 1).alias("cluster_id"), best["d2"].alias("d2"))
 
 
+def nearest(features: Column | str) -> Column:
+    """``nearest_of`` over the ``_cs, _ids`` columns that ``with_model`` attaches."""
+    return nearest_of(features, F.col("_cs"), F.col("_ids"))
+
+
 def assign_clusters(points: DataFrame, model: Model, col: str = "features") -> DataFrame:
     """Add ``cluster_id`` and ``distance`` (Euclidean) of each point's nearest centroid."""
-    near = nearest(col, model)
-    return points.withColumn("_near", near).select(
+    return with_model(points, model).select(
+        *points.columns, nearest(col).alias("_near")
+    ).select(
         *points.columns,
         F.col("_near.cluster_id").alias("cluster_id"),
         F.sqrt(F.col("_near.d2")).alias("distance"),
@@ -103,7 +116,7 @@ def assign_clusters(points: DataFrame, model: Model, col: str = "features") -> D
 
 def cluster_stats(points: DataFrame, model: Model, dim: int, col: str = "features") -> DataFrame:
     """Per non-empty cluster: ``cluster_id, vector_sum, n, cost`` under ``model``."""
-    labelled = points.select(F.col(col).alias("_v"), nearest(col, model).alias("_near"))
+    labelled = with_model(points, model).select(F.col(col).alias("_v"), nearest(col).alias("_near"))
     return labelled.groupBy(F.col("_near.cluster_id").alias("cluster_id")).agg(
         *[F.sum(F.col("_v")[i]).alias(f"_s{i}") for i in range(dim)],
         F.count(F.lit(1)).alias("n"),
@@ -130,7 +143,7 @@ def kmeans_step(points: DataFrame, model: Model, dim: int, col: str = "features"
 
 def model_cost(points: DataFrame, model: Model, col: str = "features") -> float:
     """Sum over the points of the squared distance to the nearest centroid."""
-    return float(points.agg(F.sum(nearest(col, model)["d2"])).first()[0] or 0.0)
+    return float(with_model(points, model).agg(F.sum(nearest(col)["d2"])).first()[0] or 0.0)
 
 
 def kmeans(points: DataFrame, model: Model, iterations: int, dim: int, col: str = "features",

@@ -75,15 +75,19 @@ def prepare_graph(nodes: DataFrame, links: DataFrame, folder: str, validate: boo
     shares = pairs.join(degree, "src").select(
         "src", "dst", (F.col("w") / F.col("out_degree")).alias("share")
     )
+    shares.write.parquet(session.join(folder, "shares"))
+    shares = spark.read.parquet(session.join(folder, "shares"))
+    # Sources are read back from the written shares, so the link pipeline
+    # (possibly a large join) runs once.
+    sources = shares.select(F.col("src").alias("node")).distinct().select("node", F.lit(False).alias("has_links"))
     node_table = (
         nodes.select("node")
-        .join(degree.withColumnRenamed("src", "node"), "node", "left")
-        .select("node", F.col("out_degree").isNull().alias("dangling"))
+        .join(sources, "node", "left")
+        .select("node", F.col("has_links").isNull().alias("dangling"))
     )
-    shares.write.parquet(session.join(folder, "shares"))
     node_table.write.parquet(session.join(folder, "nodes"))
     node_df = spark.read.parquet(session.join(folder, "nodes"))
-    return LinkGraph(node_df, spark.read.parquet(session.join(folder, "shares")), node_df.count())
+    return LinkGraph(node_df, shares, node_df.count())
 
 
 def initial_ranks(graph: LinkGraph) -> DataFrame:

@@ -179,8 +179,11 @@ def test_read_lines_numbers_lines_across_splits(spark, scratch):
 
 def test_labelling_does_not_shuffle_points(spark):
     pts = points_df(spark, [[0.0, 1.0], [2.0, 3.0]])
-    plan = km.assign_clusters(pts, km.Model([0, 1], [[0.0, 0.0], [1.0, 1.0]]))._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    labelled = km.assign_clusters(pts, km.Model([0, 1], [[0.0, 0.0], [1.0, 1.0]]))
+    plan = labelled._jdf.queryExecution().executedPlan().toString()
+    # The only exchange broadcasts the one-row model; the points are never shuffled.
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_top_k_plans_without_a_global_sort(spark):
