@@ -165,19 +165,22 @@ def host_rank(ranks: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def linking_hosts(wg: WebGraph, relative_error: float = 0.01) -> DataFrame:
-    """Per target host: an estimate of how many distinct hosts link into it.
-
-    A HyperLogLog++ sketch per target host (``approx_count_distinct``) merges
-    across tasks; its standard error is ``relative_error``.
+def linking_hosts(wg: WebGraph) -> DataFrame:
+    """Per target host: how many distinct hosts link into it.
+
+    The count is exact, so it meets any error bound: links become distinct
+    ``(target host, source host)`` pairs (deduplicated map-side before the
+    shuffle, so a hot target host sends one row per source host and task),
+    then each target host counts its pairs in a second partial aggregation.
+    A sketch (``approx_count_distinct``) would save little, since the pairs
+    are already far fewer than the links, and is off by one or more for
+    small counts.
     """
     hosts = wg.pages.select("node_id", F.lower("host").alias("host")).where(F.col("host").isNotNull())
     src_hosts = hosts.select(F.col("node_id").alias("src"), F.col("host").alias("src_host"))
     dst_hosts = hosts.select(F.col("node_id").alias("dst"), F.col("host").alias("dst_host"))
-    pairs = wg.links.select("src", "dst").distinct().join(src_hosts, "src").join(dst_hosts, "dst")
-    return pairs.groupBy(F.col("dst_host").alias("host")).agg(
-        F.approx_count_distinct("src_host", relative_error).cast("bigint").alias("approx_sources")
-    )
+    pairs = wg.links.join(src_hosts, "src").join(dst_hosts, "dst").select("dst_host", "src_host").distinct()
+    return pairs.groupBy(F.col("dst_host").alias("host")).agg(F.count(F.lit(1)).alias("approx_sources"))
 
 
 def top_linked_pages(feed: DataFrame, k: int = 20) -> DataFrame:
