@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from compare import duckdb_views
 from pyspark.sql import functions as F
@@ -41,15 +42,30 @@ def test_rank_quantiles_within_bound(spark, small_dir, duck):
     assert [r["rank_at"] for r in got] == sorted(r["rank_at"] for r in got)
 
 
+def _exact_pagerank(duck, damping=0.85) -> dict[int, float]:
+    """The fixed point by a dense linear solve: (I - d M) r = (1 - d)/N, M holding links and dangling spread."""
+    nodes = [r[0] for r in duck.sql(reference_sql("latest_adjacency")).fetchall()]
+    index = {v: i for i, v in enumerate(nodes)}
+    n = len(nodes)
+    m = np.zeros((n, n))
+    degree = np.zeros(n)
+    kept = [(s, t) for s, _, t, _ in duck.sql(reference_sql("to_edges")).fetchall() if t in index]
+    for s, _ in kept:
+        degree[index[s]] += 1
+    for s, t in kept:
+        m[index[t], index[s]] += 1.0 / degree[index[s]]
+    m[:, degree == 0] += 1.0 / n
+    r = np.linalg.solve(np.eye(n) - damping * m, np.full(n, (1.0 - damping) / n))
+    return dict(zip(nodes, r.tolist()))
+
+
 def test_converged_ranks_are_the_fixed_point(spark, small_dir, duck):
     got = {r["node"]: r["rank"] for r in adjacency_text.pagerank_converged_query(spark, small_dir).collect()}
-    long_run = reference_sql("pagerank")
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
-    ten = dict(duck.sql(long_run).fetchall())
-    assert set(got) == set(ten)
-    # Ten steps are close to the fixed point, the converged run closer still.
+    exact = _exact_pagerank(duck)
+    assert set(got) == set(exact)
     for node, r in got.items():
-        assert r == pytest.approx(ten[node], rel=1e-2)
+        assert r == pytest.approx(exact[node], rel=1e-6), node
 
 
 def test_random_vectors_law(spark, small_dir):
