@@ -8,15 +8,24 @@ self-loops counted), one synchronous step is::
 where ``D`` is the rank held by nodes without links; ranks start at ``1/N`` and
 always sum to 1.
 
-Plan per step: the fixed link table ``src, dst, share`` (parallel links merged,
-``share = multiplicity / L(src)``) is joined with the current ranks on ``src``;
-the products, together with one zero row per node, are summed by node in one
-two-phase aggregation (partial sums per task, so a hub target never overloads
-one reducer, and nodes without in-links keep their row without a second
-join). Spark chooses the join strategy from runtime sizes: while the ranks are
-small they are broadcast and the links are never shuffled; at large ``N``
-both sides are hash-partitioned and adaptive execution splits skewed
-partitions. ``D`` is a scalar subquery evaluated inside the step's own job.
+Plan per step: the fixed link table ``src, salt, dst, share`` (parallel links
+merged, ``share = multiplicity / L(src)``) is joined with the current ranks on
+``(src, salt)``; the products, together with one zero row per node, are summed
+by node in one two-phase aggregation (partial sums per task, so a hub target
+never overloads one reducer, and nodes without in-links keep their row without
+a second join). ``D`` of the next step is observed while a step's ranks are
+written (``Observation``, collected in the write's final stage, so it costs
+no extra job); only a step without a known ``D`` computes it as a scalar
+subquery.
+
+The link table is the largest input and never changes, so it is hash-
+partitioned on ``(src, salt)`` and sorted once, then kept (memory and disk)
+for the whole run: while the ranks are small Spark broadcasts them and the
+links stay put; when they are not, only the ranks are shuffled to the links'
+partitioning, never the links. A source with more than ``split_links``
+distinct targets is salted: its links spread over ``ceil(targets /
+split_links)`` keys by a hash of the target, and its rank is sent once per
+key, so a source holding a third of all links still fills many tasks.
 
 Every step's ranks are written as a Parquet table under the run's state folder
 and read back. That cuts the lineage (plans never grow with the step count and
@@ -29,20 +38,28 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meridian import session
 
 
+# Most distinct targets one (source, salt) key holds before a source is split.
+SPLIT_LINKS = 1_000_000
+
+
 @dataclass
 class LinkGraph:
     """A graph prepared for ranking: written once, read by every step."""
 
-    nodes: DataFrame  # node, dangling
-    shares: DataFrame  # src, dst, share
+    nodes: DataFrame  # node, dangling, fanout
+    shares: DataFrame  # src, salt, dst, share; partitioned on (src, salt) and kept
     n: int
 
+    def release(self) -> None:
+        self.shares.unpersist()
+
 
 def _check_parameters(iterations: int, damping: float) -> None:
     if iterations < 0:
@@ -61,64 +78,94 @@ def check_links(nodes: DataFrame, links: DataFrame) -> None:
             raise ValueError(f"link {row['src']} -> {row['dst']} has a {end} that is not a node")
 
 
-def prepare_graph(nodes: DataFrame, links: DataFrame, folder: str, validate: bool = True) -> LinkGraph:
+def prepare_graph(nodes: DataFrame, links: DataFrame, folder: str, validate: bool = True,
+                  split_links: int = SPLIT_LINKS) -> LinkGraph:
     """Write the node table and the weighted link table that every step reads.
 
     ``nodes`` has a ``node`` column with distinct ids; ``links`` has ``src,
-    dst`` pairs between nodes, one row per link (repeats count).
+    dst`` pairs between nodes, one row per link (repeats count). The link
+    table is returned partitioned on ``(src, salt)`` and persisted; call
+    ``release()`` when the run is over.
     """
+    if split_links < 1:
+        raise ValueError(f"split_links must be >= 1, got {split_links}")
     spark = nodes.sparkSession
     if validate:
         check_links(nodes, links)
     pairs = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
-    degree = pairs.groupBy("src").agg(F.sum("w").alias("out_degree"))
-    shares = pairs.join(degree, "src").select(
-        "src", "dst", (F.col("w") / F.col("out_degree")).alias("share")
+    per_src = pairs.groupBy("src").agg(F.sum("w").alias("out_degree"), F.count(F.lit(1)).alias("targets"))
+    fanout = F.ceil(F.col("targets") / F.lit(split_links))
+    shares = pairs.join(per_src, "src").select(
+        "src",
+        F.pmod(F.xxhash64("dst"), fanout).cast("int").alias("salt"),
+        "dst",
+        (F.col("w") / F.col("out_degree")).alias("share"),
     )
     shares.write.parquet(session.join(folder, "shares"))
     shares = spark.read.parquet(session.join(folder, "shares"))
-    # Sources are read back from the written shares, so the link pipeline
-    # (possibly a large join) runs once.
-    sources = shares.select(F.col("src").alias("node")).distinct().select("node", F.lit(False).alias("has_links"))
+    # Sources and their salt counts come from the written shares, so the link
+    # pipeline (possibly a large join) runs once.
+    sources = shares.groupBy(F.col("src").alias("node")).agg((F.max("salt") + 1).alias("fanout"))
     node_table = (
         nodes.select("node")
         .join(sources, "node", "left")
-        .select("node", F.col("has_links").isNull().alias("dangling"))
+        .select("node", F.col("fanout").isNull().alias("dangling"), F.coalesce("fanout", F.lit(0)).alias("fanout"))
     )
     node_table.write.parquet(session.join(folder, "nodes"))
     node_df = spark.read.parquet(session.join(folder, "nodes"))
-    return LinkGraph(node_df, shares, node_df.count())
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    kept = (
+        shares.repartition(parts, "src", "salt")
+        .sortWithinPartitions("src", "salt")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    return LinkGraph(node_df, kept, node_df.count())
 
 
 def initial_ranks(graph: LinkGraph) -> DataFrame:
     """Every node at 1/N."""
-    return graph.nodes.select("node", "dangling", F.lit(1.0 / graph.n).alias("rank"))
+    return graph.nodes.select("node", "dangling", "fanout", F.lit(1.0 / graph.n).alias("rank"))
 
 
-def pagerank_step(graph: LinkGraph, ranks: DataFrame, damping: float = 0.85, track_change: bool = False) -> DataFrame:
-    """One synchronous step from ``ranks`` (``node, dangling, rank``).
+def pagerank_step(graph: LinkGraph, ranks: DataFrame, damping: float = 0.85, track_change: bool = False,
+                  mass: float | None = None) -> DataFrame:
+    """One synchronous step from ``ranks`` (``node, dangling, fanout, rank``).
 
     Contributions ``share * rank`` are unioned with one zero row per node and
     summed by node in a single two-phase aggregation, so nodes without
     in-links keep a row and no second join is needed. D, the dangling mass, is
-    a scalar subquery over ``ranks`` evaluated inside the same job. Gives
-    ``node, dangling, rank`` (and ``change``, the relative move, on request).
+    ``mass`` when given, else a scalar subquery over ``ranks`` evaluated
+    inside the same job. Each
+    source's rank is sent once per salt of its links. Gives ``node, dangling,
+    fanout, rank`` (and ``change``, the relative move, on request).
     """
     n = graph.n
-    mass = ranks.where(F.col("dangling")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-    contributions = graph.shares.join(ranks.select(F.col("node").alias("src"), "rank"), "src").select(
+    if mass is None:
+        dangling_mass = ranks.where(F.col("dangling")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+    else:
+        dangling_mass = F.lit(float(mass))
+    senders = ranks.where(~F.col("dangling")).select(
+        F.col("node").alias("src"),
+        F.explode(F.sequence(F.lit(0), F.col("fanout") - 1)).alias("salt"),
+        "rank",
+    )
+    contributions = graph.shares.join(senders, ["src", "salt"]).select(
         F.col("dst").alias("node"),
         (F.col("share") * F.col("rank")).alias("inbound"),
         F.lit(None).cast("boolean").alias("dangling"),
+        F.lit(None).cast("int").alias("fanout"),
         F.lit(None).cast("double").alias("prev"),
     )
-    own = ranks.select("node", F.lit(0.0).alias("inbound"), "dangling", F.col("rank").alias("prev"))
+    own = ranks.select("node", F.lit(0.0).alias("inbound"), "dangling", "fanout", F.col("rank").alias("prev"))
     summed = contributions.unionByName(own).groupBy("node").agg(
-        F.sum("inbound").alias("inbound"), F.max("dangling").alias("dangling"), F.max("prev").alias("prev")
+        F.sum("inbound").alias("inbound"),
+        F.max("dangling").alias("dangling"),
+        F.max("fanout").alias("fanout"),
+        F.max("prev").alias("prev"),
     )
-    base = F.lit((1.0 - damping) / n) + F.lit(damping / n) * mass
+    base = F.lit((1.0 - damping) / n) + F.lit(damping / n) * dangling_mass
     new_rank = base + F.lit(damping) * F.col("inbound")
-    cols = ["node", "dangling", new_rank.alias("rank")]
+    cols = ["node", "dangling", "fanout", new_rank.alias("rank")]
     if track_change:
         cols.append((F.abs(new_rank - F.col("prev")) / new_rank).alias("change"))
     return summed.select(*cols)
@@ -128,26 +175,43 @@ def _step_name(i: int) -> str:
     return f"step_{i:05d}"
 
 
-def _write_step(ranks: DataFrame, state_dir: str, i: int) -> DataFrame:
+def _write_step(ranks: DataFrame, state_dir: str, i: int) -> tuple[DataFrame, dict]:
+    """Write one step's ranks; also observe their dangling mass (and largest change, if tracked)."""
     path = session.join(state_dir, f"{_step_name(i)}-{uuid.uuid4().hex[:8]}")
-    ranks.write.parquet(path)
-    return ranks.sparkSession.read.parquet(path)
+    metrics = [F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("mass")]
+    if "change" in ranks.columns:
+        metrics.append(F.max("change").alias("change"))
+    seen = Observation()
+    ranks.observe(seen, *metrics).write.parquet(path)
+    return ranks.sparkSession.read.schema(ranks.schema).parquet(path), seen.get
 
 
 def _iterate(graph: LinkGraph, ranks: DataFrame, first: int, last: int, damping: float, state_dir: str,
              tolerance: float | None = None) -> tuple[DataFrame, float]:
     change = float("inf")
+    mass = None
     for i in range(first, last + 1):
-        ranks = _write_step(pagerank_step(graph, ranks, damping, tolerance is not None), state_dir, i)
+        step = pagerank_step(graph, ranks, damping, tolerance is not None, mass)
+        ranks, seen = _write_step(step, state_dir, i)
+        mass = seen["mass"]
         if tolerance is not None:
-            change = ranks.agg(F.max("change")).first()[0]
+            change = seen["change"]
             if change <= tolerance:
                 break
     return ranks, change
 
 
+def _run(graph: LinkGraph, ranks: DataFrame, first: int, last: int, damping: float, state_dir: str,
+         tolerance: float | None = None) -> tuple[DataFrame, float]:
+    """Iterate, then release the kept link table; the result is read from the written state."""
+    try:
+        return _iterate(graph, ranks, first, last, damping, state_dir, tolerance)
+    finally:
+        graph.release()
+
+
 def pagerank(nodes: DataFrame, links: DataFrame, iterations: int = 10, damping: float = 0.85,
-             state_dir: str | None = None, validate: bool = True) -> DataFrame:
+             state_dir: str | None = None, validate: bool = True, split_links: int = SPLIT_LINKS) -> DataFrame:
     """Ranks ``node, rank`` after a fixed number of steps from uniform ranks.
 
     The ranks after step i are kept as ``<state_dir>/step_<i>-*`` so that
@@ -157,16 +221,17 @@ def pagerank(nodes: DataFrame, links: DataFrame, iterations: int = 10, damping:
     spark = nodes.sparkSession
     run = session.run_folder(spark, "pagerank")
     state_dir = state_dir or session.join(run, "ranks")
-    graph = prepare_graph(nodes, links, session.join(run, "graph"), validate)
+    graph = prepare_graph(nodes, links, session.join(run, "graph"), validate, split_links)
     if graph.n == 0:
+        graph.release()
         return spark.createDataFrame([], "node BIGINT, rank DOUBLE")
-    ranks, _ = _iterate(graph, initial_ranks(graph), 1, iterations, damping, state_dir)
+    ranks, _ = _run(graph, initial_ranks(graph), 1, iterations, damping, state_dir)
     return ranks.select("node", "rank")
 
 
 def pagerank_converged(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
                        max_iterations: int = 1000, state_dir: str | None = None,
-                       validate: bool = True) -> DataFrame:
+                       validate: bool = True, split_links: int = SPLIT_LINKS) -> DataFrame:
     """Iterate until no rank moves by more than ``tolerance`` (relative) in a step.
 
     The step map contracts by ``damping``, so the distance to the fixed point
@@ -177,10 +242,11 @@ def pagerank_converged(nodes: DataFrame, links: DataFrame, damping: float = 0.85
     spark = nodes.sparkSession
     run = session.run_folder(spark, "pagerank")
     state_dir = state_dir or session.join(run, "ranks")
-    graph = prepare_graph(nodes, links, session.join(run, "graph"), validate)
+    graph = prepare_graph(nodes, links, session.join(run, "graph"), validate, split_links)
     if graph.n == 0:
+        graph.release()
         return spark.createDataFrame([], "node BIGINT, rank DOUBLE")
-    ranks, change = _iterate(graph, initial_ranks(graph), 1, max_iterations, damping, state_dir, tolerance)
+    ranks, change = _run(graph, initial_ranks(graph), 1, max_iterations, damping, state_dir, tolerance)
     if change > tolerance:
         raise RuntimeError(f"PageRank did not converge to {tolerance} in {max_iterations} steps")
     return ranks.select("node", "rank")
@@ -198,7 +264,7 @@ def saved_steps(spark: SparkSession, state_dir: str) -> dict[int, str]:
 
 
 def resume_pagerank(nodes: DataFrame, links: DataFrame, state_dir: str, iterations: int = 10,
-                    damping: float = 0.85, validate: bool = True) -> DataFrame:
+                    damping: float = 0.85, validate: bool = True, split_links: int = SPLIT_LINKS) -> DataFrame:
     """Finish a stopped run from the last completed step saved in ``state_dir``.
 
     Saved ranks need ``node, rank``. They are rejected when their node set
@@ -208,18 +274,20 @@ def resume_pagerank(nodes: DataFrame, links: DataFrame, state_dir: str, iteratio
     spark = nodes.sparkSession
     steps = saved_steps(spark, state_dir)
     if not steps:
-        return pagerank(nodes, links, iterations, damping, state_dir, validate)
+        return pagerank(nodes, links, iterations, damping, state_dir, validate, split_links)
     last = max(steps)
     run = session.run_folder(spark, "pagerank")
-    graph = prepare_graph(nodes, links, session.join(run, "graph"), validate)
+    graph = prepare_graph(nodes, links, session.join(run, "graph"), validate, split_links)
     saved = spark.read.parquet(steps[last]).select("node", "rank")
     ids = graph.nodes.select("node")
     extra = saved.join(ids, "node", "left_anti")
     missing = ids.join(saved, "node", "left_anti")
     if not extra.isEmpty() or not missing.isEmpty() or saved.count() != graph.n:
+        graph.release()
         raise ValueError(f"saved ranks in {steps[last]} do not match the graph's nodes")
     if last >= iterations:
+        graph.release()
         return saved
-    ranks = graph.nodes.join(saved, "node").select("node", "dangling", "rank")
-    ranks, _ = _iterate(graph, ranks, last + 1, iterations, damping, state_dir)
+    ranks = graph.nodes.join(saved, "node").select("node", "dangling", "fanout", "rank")
+    ranks, _ = _run(graph, ranks, last + 1, iterations, damping, state_dir)
     return ranks.select("node", "rank")

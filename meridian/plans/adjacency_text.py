@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,20 +100,28 @@ def pagerank_report_job(lines: DataFrame, output_dir: str, iterations: int = ITE
 
     Writes ``<output_dir>/quarantine/invalid_lines`` (lines that do not parse,
     with file and line), ``<output_dir>/quarantine/unknown_links`` (links to
-    targets that are not nodes), ``<output_dir>/ranks`` and the report text at
-    ``<output_dir>/report``. Returns ``position, node, rank``.
+    targets that are not nodes), the ranks after every step under
+    ``<output_dir>/state`` (the last one is the result), and the report text
+    at ``<output_dir>/report``. Returns ``position, node, rank``.
+
+    The text is tokenised once: the parsed lines and the winning lists are
+    kept (memory and disk) while the quarantine tables and the graph are
+    built from them, then released.
     """
     spark = lines.sparkSession
     tg = text_graph(lines)
-    tg.parsed.where(~F.col("valid")).select("file_name", "line_no", "error").write.parquet(
-        session.join(output_dir, "quarantine", "invalid_lines")
-    )
-    g.unknown_targets(tg.latest.select("node", "out_links")).write.parquet(
-        session.join(output_dir, "quarantine", "unknown_links")
-    )
-    ranks = pagerank(tg.nodes, tg.links, iterations, damping, session.join(output_dir, "state"), validate=False)
-    ranks.write.parquet(session.join(output_dir, "ranks"))
-    ranks = spark.read.parquet(session.join(output_dir, "ranks"))
+    kept = [tg.parsed.persist(StorageLevel.MEMORY_AND_DISK), tg.latest.persist(StorageLevel.MEMORY_AND_DISK)]
+    try:
+        tg.parsed.where(~F.col("valid")).select("file_name", "line_no", "error").write.parquet(
+            session.join(output_dir, "quarantine", "invalid_lines")
+        )
+        g.unknown_targets(tg.latest.select("node", "out_links")).write.parquet(
+            session.join(output_dir, "quarantine", "unknown_links")
+        )
+        ranks = pagerank(tg.nodes, tg.links, iterations, damping, session.join(output_dir, "state"), validate=False)
+    finally:
+        for df in kept:
+            df.unpersist()
     top = top_ranks(ranks, k, ties)
     top.write.parquet(session.join(output_dir, "top"))
     top = spark.read.parquet(session.join(output_dir, "top"))

@@ -187,3 +187,33 @@ def test_to_edges_keeps_repeats(spark):
     tg = text_graph(lines_df(spark, ["0 1 1 1 0", "1"]))
     rows = sorted(tuple(r) for r in g.to_edges(tg.latest).collect())
     assert rows == [(0, 0, 1, 4), (0, 1, 1, 4), (0, 2, 1, 4), (0, 3, 0, 4)]
+
+
+def _power_iteration(nodes, links, steps, damping=0.85):
+    """Plain-Python PageRank over explicit lists: the brute-force check."""
+    n = len(nodes)
+    out = {v: [d for s, d in links if s == v] for v in nodes}
+    r = {v: 1.0 / n for v in nodes}
+    for _ in range(steps):
+        mass = sum(r[v] for v in nodes if not out[v])
+        nxt = {v: (1 - damping) / n + damping * mass / n for v in nodes}
+        for s, d in links:
+            nxt[d] += damping * r[s] / len(out[s])
+        r = nxt
+    return r
+
+
+def test_salted_hub_sources_give_the_same_ranks(spark):
+    """A hub source split over many salt keys ranks exactly as when it is not split."""
+    hub_targets = [t for t in range(1, 40)] + [3, 3, 7, 0]  # parallel links and a self-loop
+    node_rows = [(v,) for v in range(45)]
+    link_rows = [(0, t) for t in hub_targets] + [(1, 2), (2, 1), (5, 0), (6, 6), (44, 0), (44, 0)]
+    nodes = spark.createDataFrame(node_rows, "node BIGINT")
+    links = spark.createDataFrame(link_rows, "src BIGINT, dst BIGINT")
+    expected = _power_iteration(list(range(45)), link_rows, 10)
+    whole = ranks_of(pagerank(nodes, links))
+    split = ranks_of(pagerank(nodes, links, split_links=2))
+    assert set(split) == set(expected)
+    for v, r in expected.items():
+        assert whole[v] == pytest.approx(r, rel=1e-12)
+        assert split[v] == pytest.approx(r, rel=1e-12)
