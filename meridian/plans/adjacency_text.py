@@ -48,9 +48,28 @@ def adjacency_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_profile(lines: DataFrame) -> DataFrame:
-    """One-row profile: line dirt, node and link counts, dangling and unreached nodes."""
+    """One-row profile: line dirt, node and link counts, dangling and unreached nodes.
+
+    The counts are a handful of aggregations over the same parsed lines and
+    links; those are kept (memory and disk) while the profile runs, so the
+    text is tokenised once.
+    """
     spark = lines.sparkSession
     tg = text_graph(lines)
+    kept = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (tg.parsed, tg.latest, tg.links)]
+    try:
+        row = _profile_row(lines, tg)
+    finally:
+        for df in kept:
+            df.unpersist()
+    schema = (
+        "blank_lines BIGINT, invalid_lines BIGINT, replaced_lines BIGINT, nodes BIGINT, unknown_links BIGINT, "
+        "links BIGINT, distinct_links BIGINT, self_loops BIGINT, dangling BIGINT, no_in_links BIGINT"
+    )
+    return spark.createDataFrame([row], schema)
+
+
+def _profile_row(lines: DataFrame, tg: TextGraph) -> tuple:
     parsed_counts = lines.select(is_blank("line").alias("blank")).agg(
         F.sum(F.col("blank").cast("bigint")).alias("blank_lines")
     ).first()
@@ -68,7 +87,7 @@ def graph_profile(lines: DataFrame) -> DataFrame:
     distinct_links = tg.links.select("src", "dst").distinct().count()
     dangling = tg.nodes.join(tg.links.select(F.col("src").alias("node")), "node", "left_anti").count()
     no_in = tg.nodes.join(tg.links.select(F.col("dst").alias("node")), "node", "left_anti").count()
-    row = (
+    return (
         parsed_counts["blank_lines"] or 0,
         valid_counts["invalid"] or 0,
         (valid_counts["valid"] or 0) - nodes,
@@ -80,11 +99,6 @@ def graph_profile(lines: DataFrame) -> DataFrame:
         dangling,
         no_in,
     )
-    schema = (
-        "blank_lines BIGINT, invalid_lines BIGINT, replaced_lines BIGINT, nodes BIGINT, unknown_links BIGINT, "
-        "links BIGINT, distinct_links BIGINT, self_loops BIGINT, dangling BIGINT, no_in_links BIGINT"
-    )
-    return spark.createDataFrame([row], schema)
 
 
 def text_pagerank(lines: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING,

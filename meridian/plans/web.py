@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,22 +108,32 @@ def adjacency_from_links(wg: WebGraph) -> DataFrame:
 
 
 def web_graph_profile(pages: DataFrame, feed: DataFrame) -> DataFrame:
-    """One-row profile of the crawl before ranking."""
+    """One-row profile of the crawl before ranking.
+
+    The deduplicated feed and the kept links feed several counts; they are
+    kept (memory and disk) while the profile runs, so the feed is
+    deduplicated once.
+    """
     spark = pages.sparkSession
-    nodes = pages.count()
-    link_rows = feed.count()
-    links = clean_links(feed.select("link_id", "src", "dst"))
-    unresolved = unresolved_links(pages, feed).groupBy().agg(
-        F.count(F.lit(1)).alias("all"), F.sum((F.col("reason") == "null_dst").cast("bigint")).alias("null_dst")
-    ).first()
-    distinct_links = links.count()
-    wg = web_graph(pages, feed)
-    kept = wg.links.agg(
-        F.count(F.lit(1)).alias("kept"), F.sum((F.col("src") == F.col("dst")).cast("bigint")).alias("self_loops")
-    ).first()
-    distinct_pairs = wg.links.distinct().count()
-    dangling = wg.nodes.join(wg.links.select(F.col("src").alias("node")), "node", "left_anti").count()
-    no_in = wg.nodes.join(wg.links.select(F.col("dst").alias("node")), "node", "left_anti").count()
+    links = clean_links(feed.select("link_id", "src", "dst")).persist(StorageLevel.MEMORY_AND_DISK)
+    wg = web_graph(pages, links)
+    wg.links.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        nodes = pages.count()
+        link_rows = feed.count()
+        unresolved = unresolved_links(pages, links).groupBy().agg(
+            F.count(F.lit(1)).alias("all"), F.sum((F.col("reason") == "null_dst").cast("bigint")).alias("null_dst")
+        ).first()
+        distinct_links = links.count()
+        kept = wg.links.agg(
+            F.count(F.lit(1)).alias("kept"), F.sum((F.col("src") == F.col("dst")).cast("bigint")).alias("self_loops")
+        ).first()
+        distinct_pairs = wg.links.distinct().count()
+        dangling = wg.nodes.join(wg.links.select(F.col("src").alias("node")), "node", "left_anti").count()
+        no_in = wg.nodes.join(wg.links.select(F.col("dst").alias("node")), "node", "left_anti").count()
+    finally:
+        wg.links.unpersist()
+        links.unpersist()
     kept_links = kept["kept"] or 0
     row = (
         nodes,
