@@ -56,6 +56,19 @@ def node_count(adjacency: DataFrame) -> int:
     return adjacency.select("node").count()
 
 
+def dangling_mass(ranks: DataFrame, dangling: DataFrame) -> DataFrame:
+    """One row ``dangling_nodes, mass``: how many nodes pass no rank on and the rank they hold.
+
+    ``ranks`` is ``node, rank``; ``dangling`` lists the nodes without kept
+    links. The semi-join and the sum are partial per task; mass is 0 when no
+    node is dangling.
+    """
+    held = ranks.join(dangling.select("node"), "node", "left_semi")
+    return held.agg(
+        F.count(F.lit(1)).alias("dangling_nodes"), F.coalesce(F.sum("rank"), F.lit(0.0)).alias("mass")
+    )
+
+
 def unknown_targets(adjacency: DataFrame) -> DataFrame:
     """Links whose target begins no list: ``src, dst, n`` with n the repeats in src's list."""
     edges = to_edges(adjacency).select("src", "dst")

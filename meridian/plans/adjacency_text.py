@@ -178,6 +178,25 @@ def dangling_nodes_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return tg.nodes.join(tg.links.select(F.col("src").alias("node")), "node", "left_anti")
 
 
+def out_degrees_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length of every node's winning list: repeats and unknown targets counted, 0 when dangling."""
+    return g.out_degrees(text_graph(adjacency_lines(spark, data_dir)).latest)
+
+
+def node_count_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """N, the number of nodes, as one row."""
+    latest = text_graph(adjacency_lines(spark, data_dir)).latest
+    return latest.agg(F.count(F.lit(1)).alias("nodes"))
+
+
+def dangling_mass_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dangling nodes and the rank they hold after 10 PageRank steps."""
+    tg = text_graph(adjacency_lines(spark, data_dir))
+    ranks = pagerank(tg.nodes, tg.links, ITERATIONS, DAMPING, validate=False)
+    dangling = tg.nodes.join(tg.links.select(F.col("src").alias("node")), "node", "left_anti")
+    return g.dangling_mass(ranks, dangling)
+
+
 def to_edges_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winning lists exploded to one row per entry, unknown targets included."""
     return g.to_edges(text_graph(adjacency_lines(spark, data_dir)).latest)
@@ -191,6 +210,12 @@ def pagerank_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(session.join(out, "ranks"))
 
 
+def pagerank_step_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One PageRank step from uniform ranks, written as a table."""
+    out = session.run_folder(spark, "pagerank_step")
+    return text_pagerank(adjacency_lines(spark, data_dir), iterations=1, state_dir=session.join(out, "state"))
+
+
 def pagerank_converged_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of every node iterated to a fixed point."""
     tg = text_graph(adjacency_lines(spark, data_dir))

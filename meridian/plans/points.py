@@ -102,6 +102,12 @@ def assign_clusters_query(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cluster_sums_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per starting-model cluster with points: coordinate sums, size and cost of its valid points."""
+    model = starting_model(_read(spark, data_dir, "centroid_files"))
+    return km.cluster_stats(valid_points(spark, data_dir), model, DIM)
+
+
 def kmeans_step_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """One Lloyd step from the starting model."""
     model = starting_model(_read(spark, data_dir, "centroid_files"))

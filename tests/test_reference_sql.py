@@ -13,6 +13,10 @@ JOBS = {
     "latest_adjacency": adjacency_text.latest_adjacency_query,
     "unknown_targets": adjacency_text.unknown_targets_query,
     "to_edges": adjacency_text.to_edges_query,
+    "out_degrees": adjacency_text.out_degrees_query,
+    "node_count": adjacency_text.node_count_query,
+    "dangling_mass": adjacency_text.dangling_mass_query,
+    "pagerank_step": adjacency_text.pagerank_step_query,
     "node_degrees": adjacency_text.node_degrees_query,
     "dangling_nodes": adjacency_text.dangling_nodes_query,
     "graph_profile": adjacency_text.graph_profile_query,
@@ -44,6 +48,7 @@ JOBS = {
     "write_vectors": points.write_vectors_query,
     "assign_clusters": points.assign_clusters_query,
     "kmeans_step": points.kmeans_step_query,
+    "cluster_sums": points.cluster_sums_query,
     "kmeans": points.kmeans_query,
     "kmeans_assignments": points.kmeans_assignments_query,
     "kmeans_cost_history": points.kmeans_cost_history_query,
