@@ -90,24 +90,32 @@ def with_model(points: DataFrame, model: Model) -> DataFrame:
     return points.crossJoin(F.broadcast(model_row(points.sparkSession, model)))
 
 
-def nearest_of(features: Column | str, centroids: Column, ids: Column) -> Column:
-    """``struct(cluster_id, d2)`` of the nearest centroid; lowest id on ties."""
+def nearest_of(features: Column | str, centroids: Column) -> Column:
+    """``struct(d2, i)`` of the nearest centroid: squared distance and 0-based index; lowest index on ties."""
     features = F.col(features) if isinstance(features, str) else features
     scored = F.transform(centroids, lambda c, i: F.struct(squared_distance(features, c).alias("d2"), i.alias("i")))
-    best = F.array_min(scored)
-    return F.struct(F.element_at(ids, best["i"] + 1).alias("cluster_id"), best["d2"].alias("d2"))
+    return F.array_min(scored)
 
 
-def nearest(features: Column | str) -> Column:
-    """``nearest_of`` over the ``_cs, _ids`` columns that ``with_model`` attaches."""
-    return nearest_of(features, F.col("_cs"), F.col("_ids"))
+def _labelled(points: DataFrame, model: Model, col: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``_near`` = ``struct(cluster_id, d2)`` of each point's nearest centroid.
+
+    The search over the centroids runs once per point: it is projected on its
+    own, and the id and distance are read from its result in the next
+    projection (Catalyst does not merge projections that would repeat it).
+    """
+    best = with_model(points, model).select(*keep, "_ids", nearest_of(col, F.col("_cs")).alias("_best"))
+    return best.select(
+        *keep,
+        F.struct(
+            F.element_at(F.col("_ids"), F.col("_best.i") + 1).alias("cluster_id"), F.col("_best.d2").alias("d2")
+        ).alias("_near"),
+    )
 
 
 def assign_clusters(points: DataFrame, model: Model, col: str = "features") -> DataFrame:
     """Add ``cluster_id`` and ``distance`` (Euclidean) of each point's nearest centroid."""
-    return with_model(points, model).select(
-        *points.columns, nearest(col).alias("_near")
-    ).select(
+    return _labelled(points, model, col, points.columns).select(
         *points.columns,
         F.col("_near.cluster_id").alias("cluster_id"),
         F.sqrt(F.col("_near.d2")).alias("distance"),
@@ -116,7 +124,7 @@ def assign_clusters(points: DataFrame, model: Model, col: str = "features") -> D
 
 def cluster_stats(points: DataFrame, model: Model, dim: int, col: str = "features") -> DataFrame:
     """Per non-empty cluster: ``cluster_id, vector_sum, n, cost`` under ``model``."""
-    labelled = with_model(points, model).select(F.col(col).alias("_v"), nearest(col).alias("_near"))
+    labelled = _labelled(points.select(F.col(col).alias("_v")), model, "_v", ["_v"])
     return labelled.groupBy(F.col("_near.cluster_id").alias("cluster_id")).agg(
         *[F.sum(F.col("_v")[i]).alias(f"_s{i}") for i in range(dim)],
         F.count(F.lit(1)).alias("n"),
@@ -143,7 +151,20 @@ def kmeans_step(points: DataFrame, model: Model, dim: int, col: str = "features"
 
 def model_cost(points: DataFrame, model: Model, col: str = "features") -> float:
     """Sum over the points of the squared distance to the nearest centroid."""
-    return float(with_model(points, model).agg(F.sum(nearest(col)["d2"])).first()[0] or 0.0)
+    return float(_labelled(points, model, col, []).agg(F.sum("_near.d2")).first()[0] or 0.0)
+
+
+def spread(points: DataFrame) -> DataFrame:
+    """``points`` in at least as many partitions as the cluster has cores.
+
+    A few large input files can give fewer partitions than cores, which
+    would leave cores idle in every step; those inputs are dealt round-robin
+    once. Inputs that are already split finer are left as they are.
+    """
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    if points.rdd.getNumPartitions() < cores:
+        return points.repartition(cores)
+    return points
 
 
 def kmeans(points: DataFrame, model: Model, iterations: int, dim: int, col: str = "features",
@@ -151,13 +172,14 @@ def kmeans(points: DataFrame, model: Model, iterations: int, dim: int, col: str
     """Run ``iterations`` Lloyd steps from ``model``.
 
     The points are persisted once (their lineage is just the scan and the
-    validity filter, so lost blocks are recomputed cheaply). ``on_step(i,
+    validity filter, so lost blocks are recomputed cheaply), spread over at
+    least one partition per core so that every step uses the whole cluster. ``on_step(i,
     model)`` is called after step i, e.g. to save the model so that a stopped
     run can resume. Zero steps give the start with unknown sizes.
     """
     if iterations < 0:
         raise ValueError("iterations must be >= 0")
-    cached = points.select(col).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread(points.select(col)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for i in range(1, iterations + 1):
             if model.k == 0:
