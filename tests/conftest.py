@@ -43,6 +43,12 @@ def small_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root, "odd")
+
+
 @pytest.fixture()
 def scratch(spark) -> str:
     """A fresh folder under the session's checkpoint folder."""

@@ -73,6 +73,19 @@ def test_job_matches_reference_sql(spark, small_dir, duck, name):
     assert problem is None, problem
 
 
+@pytest.fixture(scope="module")
+def odd_duck(odd_dir):
+    return duckdb_views(odd_dir)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_duck, name):
+    """The same comparison over tables with nulls, repeated rows and repeated keys."""
+    result = JOBS[name](spark, odd_dir)
+    problem = rows_match(result.collect(), odd_duck.sql(reference_sql(name)).fetchall(), result.columns)
+    assert problem is None, problem
+
+
 def test_rank_report_matches_reference_sql(spark, small_dir, duck):
     """Positions, ids and ranks agree; each line is the Spark rank's own text form."""
     report = web.write_rank_report_query(spark, small_dir)
