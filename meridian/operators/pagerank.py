@@ -127,6 +127,31 @@ def initial_ranks(graph: LinkGraph) -> DataFrame:
     return graph.nodes.select("node", "dangling", "fanout", F.lit(1.0 / graph.n).alias("rank"))
 
 
+# One step as a single statement: it is analysed once, where a chain of
+# DataFrame calls would be analysed call by call on every step. {shares} and
+# {ranks} are the link table and the current ranks; MASS is replaced by the
+# dangling mass (a parameter, or a scalar subquery over the ranks).
+_STEP_SQL = """
+SELECT node, dangling, fanout, rank{change}
+FROM (
+    SELECT node, max(dangling) AS dangling, max(fanout) AS fanout, max(prev) AS prev,
+           :teleport + :spread * MASS + :damping * sum(inbound) AS rank
+    FROM (
+        SELECT s.dst AS node, s.share * r.rank AS inbound, CAST(NULL AS BOOLEAN) AS dangling,
+               CAST(NULL AS INT) AS fanout, CAST(NULL AS DOUBLE) AS prev
+        FROM {shares} s
+        JOIN (SELECT node AS src, explode(sequence(0, fanout - 1)) AS salt, rank
+              FROM {ranks} WHERE NOT dangling) r
+          ON s.src = r.src AND s.salt = r.salt
+        UNION ALL
+        SELECT node, 0.0D AS inbound, dangling, fanout, rank AS prev FROM {ranks}
+    )
+    GROUP BY node
+)
+"""
+_OWN_MASS = "(SELECT coalesce(sum(rank), 0.0D) FROM {ranks} WHERE dangling)"
+
+
 def pagerank_step(graph: LinkGraph, ranks: DataFrame, damping: float = 0.85, track_change: bool = False,
                   mass: float | None = None) -> DataFrame:
     """One synchronous step from ``ranks`` (``node, dangling, fanout, rank``).
@@ -135,40 +160,20 @@ def pagerank_step(graph: LinkGraph, ranks: DataFrame, damping: float = 0.85, tra
     summed by node in a single two-phase aggregation, so nodes without
     in-links keep a row and no second join is needed. D, the dangling mass, is
     ``mass`` when given, else a scalar subquery over ``ranks`` evaluated
-    inside the same job. Each
-    source's rank is sent once per salt of its links. Gives ``node, dangling,
-    fanout, rank`` (and ``change``, the relative move, on request).
+    inside the same job. Each source's rank is sent once per salt of its
+    links. Gives ``node, dangling, fanout, rank`` (and ``change``, the
+    relative move, on request).
     """
     n = graph.n
+    params = {"teleport": (1.0 - damping) / n, "spread": damping / n, "damping": float(damping)}
     if mass is None:
-        dangling_mass = ranks.where(F.col("dangling")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+        text = _STEP_SQL.replace("MASS", _OWN_MASS)
     else:
-        dangling_mass = F.lit(float(mass))
-    senders = ranks.where(~F.col("dangling")).select(
-        F.col("node").alias("src"),
-        F.explode(F.sequence(F.lit(0), F.col("fanout") - 1)).alias("salt"),
-        "rank",
-    )
-    contributions = graph.shares.join(senders, ["src", "salt"]).select(
-        F.col("dst").alias("node"),
-        (F.col("share") * F.col("rank")).alias("inbound"),
-        F.lit(None).cast("boolean").alias("dangling"),
-        F.lit(None).cast("int").alias("fanout"),
-        F.lit(None).cast("double").alias("prev"),
-    )
-    own = ranks.select("node", F.lit(0.0).alias("inbound"), "dangling", "fanout", F.col("rank").alias("prev"))
-    summed = contributions.unionByName(own).groupBy("node").agg(
-        F.sum("inbound").alias("inbound"),
-        F.max("dangling").alias("dangling"),
-        F.max("fanout").alias("fanout"),
-        F.max("prev").alias("prev"),
-    )
-    base = F.lit((1.0 - damping) / n) + F.lit(damping / n) * dangling_mass
-    new_rank = base + F.lit(damping) * F.col("inbound")
-    cols = ["node", "dangling", "fanout", new_rank.alias("rank")]
-    if track_change:
-        cols.append((F.abs(new_rank - F.col("prev")) / new_rank).alias("change"))
-    return summed.select(*cols)
+        text = _STEP_SQL.replace("MASS", ":mass")
+        params["mass"] = float(mass)
+    change = ", abs(rank - prev) / rank AS change" if track_change else ""
+    spark = ranks.sparkSession
+    return spark.sql(text.replace("{change}", change), args=params, shares=graph.shares, ranks=ranks)
 
 
 def _step_name(i: int) -> str:
