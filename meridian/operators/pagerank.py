@@ -56,8 +56,11 @@ class LinkGraph:
     nodes: DataFrame  # node, dangling, fanout
     shares: DataFrame  # src, salt, dst, share; partitioned on (src, salt) and kept
     n: int
+    view: str  # the kept link table's temporary view, for the step statement
 
     def release(self) -> None:
+        """Drop the run's view and the kept link table."""
+        self.shares.sparkSession.catalog.dropTempView(self.view)
         self.shares.unpersist()
 
 
@@ -119,7 +122,11 @@ def prepare_graph(nodes: DataFrame, links: DataFrame, folder: str, validate: boo
         .sortWithinPartitions("src", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    return LinkGraph(node_df, kept, node_df.count())
+    # The steps name the kept table through a view that lives as long as the
+    # run: a view made per statement would uncache the table when dropped.
+    view = f"meridian_links_{uuid.uuid4().hex}"
+    kept.createOrReplaceTempView(view)
+    return LinkGraph(node_df, kept, node_df.count(), view)
 
 
 def initial_ranks(graph: LinkGraph) -> DataFrame:
@@ -128,8 +135,8 @@ def initial_ranks(graph: LinkGraph) -> DataFrame:
 
 
 # One step as a single statement: it is analysed once, where a chain of
-# DataFrame calls would be analysed call by call on every step. {shares} and
-# {ranks} are the link table and the current ranks; MASS is replaced by the
+# DataFrame calls would be analysed call by call on every step. LINKS is the
+# kept link table's view, {ranks} the current ranks; MASS is replaced by the
 # dangling mass (a parameter, or a scalar subquery over the ranks).
 _STEP_SQL = """
 SELECT node, dangling, fanout, rank{change}
@@ -139,7 +146,7 @@ FROM (
     FROM (
         SELECT s.dst AS node, s.share * r.rank AS inbound, CAST(NULL AS BOOLEAN) AS dangling,
                CAST(NULL AS INT) AS fanout, CAST(NULL AS DOUBLE) AS prev
-        FROM {shares} s
+        FROM LINKS s
         JOIN (SELECT node AS src, explode(sequence(0, fanout - 1)) AS salt, rank
               FROM {ranks} WHERE NOT dangling) r
           ON s.src = r.src AND s.salt = r.salt
@@ -173,7 +180,8 @@ def pagerank_step(graph: LinkGraph, ranks: DataFrame, damping: float = 0.85, tra
         params["mass"] = float(mass)
     change = ", abs(rank - prev) / rank AS change" if track_change else ""
     spark = ranks.sparkSession
-    return spark.sql(text.replace("{change}", change), args=params, shares=graph.shares, ranks=ranks)
+    text = text.replace("{change}", change).replace("LINKS", graph.view)
+    return spark.sql(text, args=params, ranks=ranks)
 
 
 def _step_name(i: int) -> str:

@@ -217,3 +217,28 @@ def test_salted_hub_sources_give_the_same_ranks(spark):
     for v, r in expected.items():
         assert whole[v] == pytest.approx(r, rel=1e-12)
         assert split[v] == pytest.approx(r, rel=1e-12)
+
+
+def test_pagerank_step_never_shuffles_the_link_table(spark, scratch):
+    """With broadcasts off, a step shuffles the ranks to the kept links' partitioning, not the links."""
+    from meridian.operators.pagerank import initial_ranks, pagerank_step, prepare_graph
+
+    nodes = spark.createDataFrame([(v,) for v in range(6)], "node BIGINT")
+    links = spark.createDataFrame([(0, 1), (1, 2), (2, 0), (3, 0), (4, 4)], "src BIGINT, dst BIGINT")
+    graph = prepare_graph(nodes, links, scratch + "/graph", split_links=1)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pagerank_step(graph, initial_ranks(graph), mass=1.0 / 6).collect()
+        step = pagerank_step(graph, initial_ranks(graph), mass=1.0 / 6)
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        still_kept = graph.shares.storageLevel.useMemory
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        graph.release()
+    # The links are read from the kept table, which earlier steps leave in place.
+    assert still_kept and "InMemoryTableScan" in plan
+    # One exchange moves the ranks to (src, salt), one gathers the sums by node; the links stay put.
+    assert plan.count("ENSURE_REQUIREMENTS") == 2
+    assert "BroadcastExchange" not in plan
+    assert not graph.shares.storageLevel.useMemory

@@ -192,3 +192,10 @@ def test_top_k_plans_without_a_global_sort(spark):
     ranks = spark.range(1000).select(F.col("id").alias("node"), (F.col("id") / 1000.0).alias("rank"))
     plan = top_ranks(ranks, 10).limit(10)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_nearest_centroid_search_runs_once_per_point(spark):
+    pts = points_df(spark, [[0.0, 1.0], [2.0, 3.0]])
+    stats = km.cluster_stats(pts, km.Model([0, 1], [[0.0, 0.0], [1.0, 1.0]]), 2)
+    plan = stats._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_min(") == 1
