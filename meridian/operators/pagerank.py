@@ -114,8 +114,10 @@ def prepare_graph(nodes: DataFrame, links: DataFrame, folder: str, validate: boo
         .join(sources, "node", "left")
         .select("node", F.col("fanout").isNull().alias("dangling"), F.coalesce("fanout", F.lit(0)).alias("fanout"))
     )
-    node_table.write.parquet(session.join(folder, "nodes"))
-    node_df = spark.read.parquet(session.join(folder, "nodes"))
+    # N is observed while the node table is written, at no extra job.
+    seen = Observation()
+    node_table.observe(seen, F.count(F.lit(1)).alias("n")).write.parquet(session.join(folder, "nodes"))
+    node_df = spark.read.schema(node_table.schema).parquet(session.join(folder, "nodes"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     kept = (
         shares.repartition(parts, "src", "salt")
@@ -126,7 +128,7 @@ def prepare_graph(nodes: DataFrame, links: DataFrame, folder: str, validate: boo
     # run: a view made per statement would uncache the table when dropped.
     view = f"meridian_links_{uuid.uuid4().hex}"
     kept.createOrReplaceTempView(view)
-    return LinkGraph(node_df, kept, node_df.count(), view)
+    return LinkGraph(node_df, kept, int(seen.get["n"]), view)
 
 
 def initial_ranks(graph: LinkGraph) -> DataFrame:

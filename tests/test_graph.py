@@ -242,3 +242,9 @@ def test_pagerank_step_never_shuffles_the_link_table(spark, scratch):
     assert plan.count("ENSURE_REQUIREMENTS") == 2
     assert "BroadcastExchange" not in plan
     assert not graph.shares.storageLevel.useMemory
+
+
+def test_empty_graph_gives_no_ranks(spark):
+    nodes = spark.createDataFrame([], "node BIGINT")
+    links = spark.createDataFrame([], "src BIGINT, dst BIGINT")
+    assert pagerank(nodes, links).collect() == []
