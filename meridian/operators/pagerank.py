@@ -36,6 +36,7 @@ from its last finished step.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -48,6 +49,9 @@ from meridian import session
 # Most distinct targets one (source, salt) key holds before a source is split.
 SPLIT_LINKS = 1_000_000
 
+# Called after each step with the step number and its observed metrics.
+StepHook = Callable[[int, dict], None]
+
 
 @dataclass
 class LinkGraph:
@@ -191,24 +195,32 @@ def _step_name(i: int) -> str:
 
 
 def _write_step(ranks: DataFrame, state_dir: str, i: int) -> tuple[DataFrame, dict]:
-    """Write one step's ranks; also observe their dangling mass (and largest change, if tracked)."""
+    """Write one step's ranks; also observe their dangling mass and, if tracked, the change.
+
+    With ``change`` (``|rank - prev| / rank``) the metrics add its maximum and
+    ``l1_change``, the sum of ``|rank - prev|`` over all nodes.
+    """
     path = session.join(state_dir, f"{_step_name(i)}-{uuid.uuid4().hex[:8]}")
     metrics = [F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("mass")]
     if "change" in ranks.columns:
         metrics.append(F.max("change").alias("change"))
+        metrics.append(F.sum(F.col("change") * F.col("rank")).alias("l1_change"))
     seen = Observation()
     ranks.observe(seen, *metrics).write.parquet(path)
     return ranks.sparkSession.read.schema(ranks.schema).parquet(path), seen.get
 
 
 def _iterate(graph: LinkGraph, ranks: DataFrame, first: int, last: int, damping: float, state_dir: str,
-             tolerance: float | None = None) -> tuple[DataFrame, float]:
+             tolerance: float | None = None, on_step: StepHook | None = None) -> tuple[DataFrame, float]:
     change = float("inf")
     mass = None
+    track = tolerance is not None or on_step is not None
     for i in range(first, last + 1):
-        step = pagerank_step(graph, ranks, damping, tolerance is not None, mass)
+        step = pagerank_step(graph, ranks, damping, track, mass)
         ranks, seen = _write_step(step, state_dir, i)
         mass = seen["mass"]
+        if on_step is not None:
+            on_step(i, seen)
         if tolerance is not None:
             change = seen["change"]
             if change <= tolerance:
@@ -217,20 +229,24 @@ def _iterate(graph: LinkGraph, ranks: DataFrame, first: int, last: int, damping:
 
 
 def _run(graph: LinkGraph, ranks: DataFrame, first: int, last: int, damping: float, state_dir: str,
-         tolerance: float | None = None) -> tuple[DataFrame, float]:
+         tolerance: float | None = None, on_step: StepHook | None = None) -> tuple[DataFrame, float]:
     """Iterate, then release the kept link table; the result is read from the written state."""
     try:
-        return _iterate(graph, ranks, first, last, damping, state_dir, tolerance)
+        return _iterate(graph, ranks, first, last, damping, state_dir, tolerance, on_step)
     finally:
         graph.release()
 
 
 def pagerank(nodes: DataFrame, links: DataFrame, iterations: int = 10, damping: float = 0.85,
-             state_dir: str | None = None, validate: bool = True, split_links: int = SPLIT_LINKS) -> DataFrame:
+             state_dir: str | None = None, validate: bool = True, split_links: int = SPLIT_LINKS,
+             on_step: StepHook | None = None) -> DataFrame:
     """Ranks ``node, rank`` after a fixed number of steps from uniform ranks.
 
     The ranks after step i are kept as ``<state_dir>/step_<i>-*`` so that
     ``resume_pagerank`` can finish a stopped run. Zero steps give 1/N.
+    ``on_step(i, metrics)`` receives each step's observed ``mass`` (dangling
+    mass of the new ranks), ``change`` (largest relative move) and
+    ``l1_change`` (total absolute move), gathered while the step is written.
     """
     _check_parameters(iterations, damping)
     spark = nodes.sparkSession
@@ -240,7 +256,7 @@ def pagerank(nodes: DataFrame, links: DataFrame, iterations: int = 10, damping:
     if graph.n == 0:
         graph.release()
         return spark.createDataFrame([], "node BIGINT, rank DOUBLE")
-    ranks, _ = _run(graph, initial_ranks(graph), 1, iterations, damping, state_dir)
+    ranks, _ = _run(graph, initial_ranks(graph), 1, iterations, damping, state_dir, on_step=on_step)
     return ranks.select("node", "rank")
 
 

@@ -210,6 +210,32 @@ def pagerank_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(session.join(out, "ranks"))
 
 
+def pagerank_change_history(lines: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING,
+                            state_dir: str | None = None) -> list[tuple[int, float, float, float]]:
+    """Per step of a PageRank run: ``(step, l1_change, max_relative_change, dangling_mass)``.
+
+    The metrics are observed while each step is written, so watching
+    convergence costs no extra pass; one tuple per step reaches the driver.
+    """
+    history: list[tuple[int, float, float, float]] = []
+
+    def record(i: int, seen: dict) -> None:
+        history.append((i, float(seen["l1_change"]), float(seen["change"]), float(seen["mass"])))
+
+    tg = text_graph(lines)
+    pagerank(tg.nodes, tg.links, iterations, damping, state_dir, validate=False, on_step=record)
+    return history
+
+
+def pagerank_change_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the ranks move in each of the 10 steps, and the dangling mass after each."""
+    out = session.run_folder(spark, "pagerank_change_history")
+    history = pagerank_change_history(adjacency_lines(spark, data_dir), state_dir=session.join(out, "state"))
+    return spark.createDataFrame(
+        history, "step INT, l1_change DOUBLE, max_relative_change DOUBLE, dangling_mass DOUBLE"
+    )
+
+
 def pagerank_step_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """One PageRank step from uniform ranks, written as a table."""
     out = session.run_folder(spark, "pagerank_step")

@@ -17,6 +17,7 @@ JOBS = {
     "node_count": adjacency_text.node_count_query,
     "dangling_mass": adjacency_text.dangling_mass_query,
     "pagerank_step": adjacency_text.pagerank_step_query,
+    "pagerank_change_history": adjacency_text.pagerank_change_history_query,
     "node_degrees": adjacency_text.node_degrees_query,
     "dangling_nodes": adjacency_text.dangling_nodes_query,
     "graph_profile": adjacency_text.graph_profile_query,
