@@ -19,7 +19,8 @@ no extra job); only a step without a known ``D`` computes it as a scalar
 subquery.
 
 The link table is the largest input and never changes, so it is hash-
-partitioned on ``(src, salt)`` and sorted once, then kept (memory and disk)
+partitioned on ``(src, salt)`` into partitions of about
+``LINKS_PER_PARTITION`` links and sorted once, then kept (memory and disk)
 for the whole run: while the ranks are small Spark broadcasts them and the
 links stay put; when they are not, only the ranks are shuffled to the links'
 partitioning, never the links. A source with more than ``split_links``
@@ -49,6 +50,9 @@ from meridian import session
 # Most distinct targets one (source, salt) key holds before a source is split.
 SPLIT_LINKS = 1_000_000
 
+# Links per partition of the kept link table (about 100 MB of rows in memory).
+LINKS_PER_PARTITION = 2_000_000
+
 # Called after each step with the step number and its observed metrics.
 StepHook = Callable[[int, dict], None]
 
@@ -108,8 +112,9 @@ def prepare_graph(nodes: DataFrame, links: DataFrame, folder: str, validate: boo
         "dst",
         (F.col("w") / F.col("out_degree")).alias("share"),
     )
-    shares.write.parquet(session.join(folder, "shares"))
-    shares = spark.read.parquet(session.join(folder, "shares"))
+    counted = Observation()
+    shares.observe(counted, F.count(F.lit(1)).alias("links")).write.parquet(session.join(folder, "shares"))
+    shares = spark.read.schema(shares.schema).parquet(session.join(folder, "shares"))
     # Sources and their salt counts come from the written shares, so the link
     # pipeline (possibly a large join) runs once.
     sources = shares.groupBy(F.col("src").alias("node")).agg((F.max("salt") + 1).alias("fanout"))
@@ -122,7 +127,9 @@ def prepare_graph(nodes: DataFrame, links: DataFrame, folder: str, validate: boo
     seen = Observation()
     node_table.observe(seen, F.count(F.lit(1)).alias("n")).write.parquet(session.join(folder, "nodes"))
     node_df = spark.read.schema(node_table.schema).parquet(session.join(folder, "nodes"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Sized by the link count, at least one partition per core; a join with
+    # the ranks shuffles the ranks to this partitioning whatever its count.
+    parts = max(spark.sparkContext.defaultParallelism, -(-int(counted.get["links"]) // LINKS_PER_PARTITION))
     kept = (
         shares.repartition(parts, "src", "salt")
         .sortWithinPartitions("src", "salt")
