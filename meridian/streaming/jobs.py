@@ -154,7 +154,7 @@ def live_pagerank(links: DataFrame, pages: DataFrame, folder: str, checkpoint: s
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tables.write_version(batch, link_table, batch_id)
-        if batch_id in tables._versions(spark, rank_table):
+        if tables.has_version(spark, rank_table, batch_id):
             return
         so_far = tables.read_appended(spark, link_table, "link_id BIGINT, src BIGINT, dst BIGINT")
         state = session.join(folder, "state", f"batch_{batch_id:012d}")

@@ -40,6 +40,11 @@ def _versions(spark: SparkSession, path: str) -> dict[int, str]:
     return found
 
 
+def has_version(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """True when a complete version for ``batch_id`` exists (a replayed batch finds it)."""
+    return batch_id in _versions(spark, path)
+
+
 def latest_version(spark: SparkSession, path: str, before: int | None = None) -> str | None:
     """Folder of the newest complete version (with batch id below ``before``, if given)."""
     versions = {b: p for b, p in _versions(spark, path).items() if before is None or b < before}
@@ -57,7 +62,7 @@ def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def write_version(batch: DataFrame, path: str, batch_id: int) -> bool:
     """Write one version for ``batch_id`` unless a complete one exists; True when written."""
     spark = batch.sparkSession
-    if batch_id in _versions(spark, path):
+    if has_version(spark, path, batch_id):
         return False
     batch.write.parquet(session.join(path, f"batch_{batch_id:012d}-{uuid.uuid4().hex[:8]}"))
     return True
@@ -68,7 +73,7 @@ def upsert_sink(path: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
 
     def apply(changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
-        if batch_id in _versions(spark, path):
+        if has_version(spark, path, batch_id):
             return
         previous = latest_version(spark, path, before=batch_id)
         merged = changes
