@@ -199,3 +199,11 @@ def test_nearest_centroid_search_runs_once_per_point(spark):
     stats = km.cluster_stats(pts, km.Model([0, 1], [[0.0, 0.0], [1.0, 1.0]]), 2)
     plan = stats._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("array_min(") == 1
+
+
+def test_points_in_few_partitions_are_spread_over_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    one = points_df(spark, [[float(i), 0.0] for i in range(50)]).coalesce(1)
+    assert km.spread(one).rdd.getNumPartitions() == cores
+    many = spark.range(1000).repartition(cores + 3)
+    assert km.spread(many).rdd.getNumPartitions() == cores + 3
