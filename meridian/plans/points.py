@@ -281,10 +281,22 @@ def vector_file_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_points(lines: DataFrame, folder: str, dim: int = DIM) -> DataFrame:
-    """Valid points of vector text; invalid lines go to ``<folder>/quarantine``."""
+    """Valid points of vector text; invalid lines go to ``<folder>/quarantine``.
+
+    The text is tokenised once: every parsed line is written to
+    ``<folder>/parsed``, partitioned by validity, and both the quarantine and
+    the points are read back from that table (the points as a pruned scan of
+    the valid partition). Iterative jobs then rebuild lost cached points from
+    Parquet rather than from the text.
+    """
+    spark = lines.sparkSession
+    parsed_path = session.join(folder, "parsed")
     parsed = vio.parse_vector_lines(lines, dim)
+    parsed.write.partitionBy("valid").parquet(parsed_path)
+    # The schema keeps ``valid`` boolean (folder values would be read as text).
+    parsed = spark.read.schema(parsed.schema).parquet(parsed_path)
     parsed.where(~F.col("valid")).select("file_name", "line_no").write.parquet(session.join(folder, "quarantine"))
-    return parsed.where("valid").select("file_name", "line_no", "features")
+    return parsed.where(F.col("valid")).select("file_name", "line_no", "features")
 
 
 def kmeans_text_job(vector_lines: DataFrame, model_lines: DataFrame, folder: str, iterations: int = ITERATIONS,
