@@ -20,6 +20,7 @@ from meridian.operators import clustering as km
 from meridian.operators import vectors as vec
 from meridian.sources import generate as gen
 from meridian.sources import vectors as vio
+from meridian.sources.lines import read_lines
 
 DIM = 20
 ITERATIONS = 5
@@ -254,6 +255,20 @@ def read_vectors_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return vio.parse_vector_lines(_read(spark, data_dir, "vector_lines"), DIM)
 
 
+def write_centroids_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final model of a k-means run on the point table, written as saved-model text and read back.
+
+    The model is written as one file in the format the jobs save after every
+    step (one centroid per line in cluster order, each value in Java's double
+    form followed by a tab); its lines come back as ``line_no, line``.
+    """
+    folder = session.run_folder(spark, "write_centroids")
+    model = table_kmeans(spark, data_dir, folder)
+    path = session.join(folder, "out", "kmeans_out")
+    vio.write_model(_model_df(spark, model), path)
+    return read_lines(spark, path).select("line_no", F.col("value").alias("line"))
+
+
 def read_centroids_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved model lines parsed, centroids numbered by line within each file."""
     return vio.parse_centroid_lines(_read(spark, data_dir, "centroid_files"), DIM)

@@ -207,3 +207,15 @@ def test_points_in_few_partitions_are_spread_over_the_cores(spark):
     assert km.spread(one).rdd.getNumPartitions() == cores
     many = spark.range(1000).repartition(cores + 3)
     assert km.spread(many).rdd.getNumPartitions() == cores + 3
+
+
+def test_saved_model_text_round_trips(spark, small_dir):
+    from meridian.plans import points as plans
+
+    lines = plans.write_centroids_query(spark, small_dir).orderBy("line_no").collect()
+    model = plans.kmeans_query(spark, small_dir).orderBy("cluster_id").collect()
+    assert [r["line_no"] for r in lines] == list(range(1, len(model) + 1))
+    for r, m in zip(lines, model):
+        assert r["line"].endswith("\t") and r["line"].count("\t") == len(m["centroid"])
+        values = [float(x) for x in r["line"].split("\t")[:-1]]
+        assert values == pytest.approx(list(m["centroid"]), rel=1e-12)
