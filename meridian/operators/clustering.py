@@ -53,12 +53,13 @@ class Model:
 
 def collect_model(centroids: DataFrame, id_col: str = "cluster_id", col: str = "centroid") -> Model:
     """Bring a k-row centroid table to the Spark driver, in ``id_col`` order."""
-    k = centroids.count()
+    # One pass gives the row count and the widest centroid, so the size is
+    # checked before anything is collected.
+    k, widest = centroids.agg(F.count(F.lit(1)), F.max(F.size(col))).first()
     if k == 0:
         return Model([], [])
-    first = centroids.select(F.size(col)).first()[0]
-    if k * first > MAX_MODEL_VALUES:
-        Model([0] * k, [[0.0] * first]).check_size()
+    if k * widest > MAX_MODEL_VALUES:
+        Model([0] * k, [[0.0] * widest]).check_size()
     rows = centroids.select(id_col, col).orderBy(id_col).collect()
     model = Model([int(r[0]) for r in rows], [list(map(float, r[1])) for r in rows])
     model.check_size()
