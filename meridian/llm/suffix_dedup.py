@@ -36,7 +36,8 @@ GRAM = 16
 #: Text bytes whose stretches are compared in one group.
 GROUP_BYTES = 12 << 20
 
-_FIELDS = ["anchor", "content", "doc", "version", "start", "length"]
+#: Columns of a packed set of stretches. Half an anchor's hash is enough: strangers that meet are told apart later.
+_FIELDS = {"anchor": np.uint32, "content": np.uint64, "doc": np.int64, "version": np.int64, "many": np.int32, "start": np.uint32, "length": np.uint16}
 _LAST = 2**63 - 1
 
 
@@ -94,9 +95,10 @@ def earlier_matches(data: np.ndarray, piece: np.ndarray, doc: np.ndarray, least:
     return np.sort(order[owner > smallest[run]])
 
 
-def repeated_spans(spark: SparkSession, docs: DataFrame, least: int, folder: str) -> DataFrame:
-    """doc, version, start, end of spans to remove; they may overlap. ``docs``: doc, version and binary text."""
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def repeated_spans(spark: SparkSession, docs: DataFrame, text_col: str, least: int, folder: str) -> DataFrame:
+    """doc, version, start, end of spans to remove; they may overlap. ``docs`` has the keys _doc and _version."""
+    texts = docs.select("_doc", "_version", F.col(text_col).cast("binary").alias("text"))
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = int(max(16, total // GROUP_BYTES))
     packed = T.StructType([T.StructField("group", T.IntegerType())] + [T.StructField(f, T.BinaryType()) for f in _FIELDS])
 
@@ -104,24 +106,28 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, least: int, folder: str
         for batch in batches:
             for part in slices(batch, 2):
                 text, start, end, anchor, content = stretches([t or b"" for t in part.column(2).to_pylist()], least)
+                doc, version = (part.column(i).to_numpy() for i in (0, 1))
                 group = (anchor % np.uint64(groups)).astype(np.int32)
                 order = np.argsort(group, kind="stable")
-                doc, version = (part.column(i).to_numpy()[text] for i in (0, 1))
-                columns = [c[order] for c in (anchor, content, doc, version, start, end - start)]
+                columns = [c[order] for c in (anchor >> np.uint64(32), content, text, start, end - start)]
                 present, first = np.unique(group[order], return_index=True)
-                last = np.append(first[1:], len(order))
-                blobs = [[c[a:b].tobytes() for a, b in zip(first, last)] for c in columns]
-                yield pa.RecordBatch.from_arrays([pa.array(present), *map(pa.array, blobs)] if len(present) else
-                                                 [pa.array([], f) for f in (pa.int32(), *[pa.binary()] * 6)], names=packed.names)
+                rows = []
+                for a, b in zip(first, np.append(first[1:], len(order))):
+                    anchors, contents, owner, starts, lengths = (c[a:b] for c in columns)
+                    owner, many = np.unique(owner, return_counts=True)  # ascending already, so each text is named once
+                    fields = zip(_FIELDS.values(), (anchors, contents, doc[owner], version[owner], many, starts, lengths))
+                    rows.append([values.astype(kind).tobytes() for kind, values in fields])
+                blobs = [pa.array(c, pa.binary()) for c in zip(*rows)] if rows else [pa.array([], pa.binary())] * len(_FIELDS)
+                yield pa.RecordBatch.from_arrays([pa.array(present, pa.int32()), *blobs], names=packed.names)
 
     spans = T.StructType([T.StructField(c, T.LongType()) for c in ("doc", "version", "start", "end")])
     judged = T.StructType([*spans, T.StructField("group", T.IntegerType())])
 
     def compare(table: pa.Table) -> pa.Table:
-        kinds = [np.uint64, np.uint64, np.int64, np.int64, np.int64, np.int64]
-        anchor, content, doc, version, start, length = (
-            np.frombuffer(b"".join(table.column(f).to_pylist()), kind) for f, kind in zip(_FIELDS, kinds)
+        anchor, content, doc, version, many, start, length = (
+            np.frombuffer(b"".join(table.column(f).to_pylist()), kind) for f, kind in _FIELDS.items()
         )
+        doc, version = np.repeat(doc, many), np.repeat(version, many)
         order = np.lexsort([doc, content, anchor])
         anchor, content, doc, version, start, length = (c[order] for c in (anchor, content, doc, version, start, length))
         new_anchor = np.append(True, anchor[1:] != anchor[:-1])
@@ -131,11 +137,27 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, least: int, folder: str
         unclear = new & (kinds[np.cumsum(new_anchor) - 1] > 1)
         pick = np.flatnonzero(later | unclear)
         group = pa.array(np.where(later[pick], -1, table.column("group")[0].as_py()), pa.int32())
-        return pa.table([*(pa.array(c[pick]) for c in (doc, version, start, start + length)), group], names=judged.names)
+        start, end = start[pick].astype(np.int64), start[pick].astype(np.int64) + length[pick]
+        return pa.table([*map(pa.array, (doc[pick], version[pick], start, end)), group], names=judged.names)
 
-    found = stored(spark, docs.mapInArrow(cut, packed).groupBy("group").applyInArrow(compare, judged), folder, "stretches")
-    wanted = found.filter("group >= 0").join(docs, ["doc", "version"])
-    piece = wanted.select("group", "doc", "version", "start", F.expr("substring(text, int(start) + 1, int(end - start))").alias("bytes"))
+    found = stored(spark, texts.mapInArrow(cut, packed).groupBy("group").applyInArrow(compare, judged), folder, "stretches")
+    wanted = found.filter("group >= 0").groupBy("doc", "version").agg(F.collect_list(F.struct("group", "start", "end")).alias("wanted"))
+    # all columns of ``docs`` are kept here, so that Spark shuffles them once for this join and the last one
+    fetched = docs.join(wanted, (docs._doc == wanted.doc) & (docs._version == wanted.version)).drop("doc", "version")
+    keys = [fetched.columns.index(c) for c in ("_doc", "_version", text_col, "wanted")]
+    piece = T.StructType([judged["group"], *[T.StructField(c, T.LongType()) for c in ("doc", "version", "start")], T.StructField("bytes", T.BinaryType())])
+
+    def fetch(batches):
+        for batch in batches:
+            for part in slices(batch, keys[2]):
+                doc, version, text, own = (part.column(k) for k in keys)
+                places = own.flatten()
+                row = np.repeat(np.arange(len(part)), own.value_lengths().to_numpy())
+                group, start, end = (places.field(i).to_numpy() for i in range(3))
+                texts = text.cast(pa.binary()).to_pylist()
+                strings = [texts[r][a:b] for r, a, b in zip(row.tolist(), start.tolist(), end.tolist())]
+                arrays = (group, doc.to_numpy()[row], version.to_numpy()[row], start, strings)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in arrays[:4]] + [pa.array(strings, pa.binary())], names=piece.names)
 
     def order_suffixes(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc", "ascending"), ("version", "ascending"), ("start", "ascending")])
@@ -151,7 +173,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, least: int, folder: str
         own = own[new]
         return pa.table([doc[own], version[own], begin[new], begin[last] + least], names=spans.names)
 
-    edges = piece.groupBy("group").applyInArrow(order_suffixes, spans)
+    edges = fetched.mapInArrow(fetch, piece).groupBy("group").applyInArrow(order_suffixes, spans)
     return found.filter("group < 0").drop("group").unionByName(edges)
 
 
@@ -166,8 +188,7 @@ def remove_repeats(
     keyed = docs.withColumns({
         "_doc": F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)), "_version": F.coalesce(F.xxhash64(text_col), F.lit(0)),
     })
-    texts = keyed.select(F.col("_doc").alias("doc"), F.col("_version").alias("version"), F.col(text_col).cast("binary").alias("text"))
-    spans = repeated_spans(spark, texts, least, folder).groupBy("doc", "version").agg(
+    spans = repeated_spans(spark, keyed, text_col, least, folder).groupBy("doc", "version").agg(
         F.collect_list(F.struct("start", "end")).alias("_spans")
     )
     joined = keyed.join(spans, (F.col("_doc") == spans.doc) & (F.col("_version") == spans.version), "left").drop("_doc", "_version", "doc", "version")
