@@ -40,7 +40,7 @@ _LOWER[65:91] += 32
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 #: Coordinates of the count vectors, points in a leaf, and n-grams compared in one task.
-GROUPS, LEAF, BLOCK = 64, 32, 1_000_000
+GROUPS, LEAF, BLOCK = 64, 32, 2_000_000
 
 #: Ratio of successive size ranges.
 RANGE = 1.3
@@ -113,28 +113,35 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
 
 def candidates(spark: SparkSession, docs: DataFrame, words: int, sign_sets: Callable[[list[np.ndarray]], list[np.ndarray]]) -> DataFrame:
     """(a, b): ids of different sets that share a signature, each set joined to the smallest one there."""
-    parts = 4 * max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    packed = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("hash", T.BinaryType()), T.StructField("id", T.BinaryType())])
+    parts = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # six bytes of a signature, besides the part it goes to, and each set's id once per part
+    kinds = {"high": np.uint32, "low": np.uint16, "id": np.int64, "many": np.int32}
+    packed = T.StructType([T.StructField("part", T.IntegerType())] + [T.StructField(k, T.BinaryType()) for k in kinds])
     read = docs.select(F.col("text").cast("binary").alias("text"))
 
     def sign(batches):
         for batch in batches:
             for piece in slices(batch, 0):
                 sets = {set_id(s): s for s in shingles([t or b"" for t in piece.column(0).to_pylist()], words) if len(s)}
-                found = sign_sets(list(sets.values())) if sets else [np.zeros(0, np.uint64)]
-                ids = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(f) for f in found][: len(sets)])
-                found = np.concatenate(found)
+                if not sets:
+                    continue
+                ids, signed = np.fromiter(sets, np.int64, len(sets)), sign_sets(list(sets.values()))
+                owner, found = np.repeat(np.arange(len(ids)), [len(f) for f in signed]), np.concatenate(signed)
                 part = (found % np.uint64(parts)).astype(np.int32)
                 order = np.argsort(part, kind="stable")
+                owner, found = owner[order], found[order]
                 present, first = np.unique(part[order], return_index=True)
-                cuts = list(zip(first, np.append(first[1:], len(order))))
-                found, ids = found[order], ids[order]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(present, pa.int32()), pa.array([found[a:b].tobytes() for a, b in cuts], pa.binary()),
-                     pa.array([ids[a:b].tobytes() for a, b in cuts], pa.binary())], names=packed.names)
+                rows = []
+                for a, b in zip(first, np.append(first[1:], len(order))):
+                    own, many = np.unique(owner[a:b], return_counts=True)
+                    fields = (found[a:b] >> np.uint64(32), found[a:b] >> np.uint64(16), ids[own], many)
+                    rows.append([values.astype(kind).tobytes() for kind, values in zip(kinds.values(), fields)])
+                blobs = [pa.array(c, pa.binary()) for c in zip(*rows)] if rows else [pa.array([], pa.binary())] * len(kinds)
+                yield pa.RecordBatch.from_arrays([pa.array(present, pa.int32()), *blobs], names=packed.names)
 
     def meet(table: pa.Table) -> pa.Table:
-        found, ids = (np.frombuffer(b"".join(table.column(c).to_pylist()), k) for c, k in (("hash", np.uint64), ("id", np.int64)))
+        high, low, ids, many = (np.frombuffer(b"".join(table.column(k).to_pylist()), kind) for k, kind in kinds.items())
+        found, ids = high.astype(np.uint64) << np.uint64(16) | low, np.repeat(ids, many)
         order = np.lexsort([ids, found])
         found, ids = found[order], ids[order]
         new = np.append(True, found[1:] != found[:-1])

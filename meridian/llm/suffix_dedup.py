@@ -34,7 +34,7 @@ from meridian.llm.hashing import SpanHasher
 GRAM = 16
 
 #: Text bytes whose stretches are compared in one group.
-GROUP_BYTES = 12 << 20
+GROUP_BYTES = 8 << 20
 
 #: Columns of a packed set of stretches. Half an anchor's hash is enough: strangers that meet are told apart later.
 _FIELDS = {"anchor": np.uint32, "content": np.uint64, "doc": np.int64, "version": np.int64, "many": np.int32, "start": np.uint32, "length": np.uint16}
