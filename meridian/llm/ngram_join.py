@@ -40,7 +40,7 @@ _LOWER[65:91] += 32
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 #: Coordinates of the count vectors, points in a leaf, and n-grams compared in one task.
-GROUPS, LEAF, BLOCK = 64, 32, 2_000_000
+GROUPS, LEAF, BLOCK = 64, 32, 3_000_000
 
 #: Ratio of successive size ranges.
 RANGE = 1.3
@@ -161,6 +161,15 @@ def _tree(counts: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
     return _tree(counts, order[: len(rows) // 2]) + _tree(counts, order[len(rows) // 2 :])
 
 
+def _overlaps(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many n-grams of the sorted set ``own`` each of the other sets holds."""
+    if not others:
+        return np.zeros(0, np.int64)
+    grams = np.concatenate(others)
+    same = own[np.minimum(np.searchsorted(own, grams), len(own) - 1)] == grams
+    return np.add.reduceat(same.astype(np.int64), np.cumsum([0, *map(len, others[:-1])]))
+
+
 def links(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Pairs of similar sets that connect all sets that similar pairs connect.
 
@@ -168,15 +177,11 @@ def links(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[
     wanted, or 2 throughout if all pairs are.
     """
     size = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), size)
-    every, place = np.unique(np.concatenate(sets), return_inverse=True)
-    counts = np.bincount(owner * GROUPS + (np.concatenate(sets) % np.uint64(GROUPS)).astype(np.int64), minlength=len(sets) * GROUPS)
-    counts = counts.reshape(-1, GROUPS).astype(np.int32)
-    starts, label, found = np.cumsum(size) - size, np.arange(len(sets)), []
+    counts = np.array([np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets], np.int32)
+    label, found = np.arange(len(sets)), []
     leaves = [leaf for s in np.unique(side) for leaf in _tree(counts, np.flatnonzero(side == s))]
     top = np.array([counts[leaf].max(axis=0) for leaf in leaves])
     least = np.array([size[leaf].min() for leaf in leaves])
-    there = np.zeros(len(every), bool)
     enough = lambda overlap, a, b: overlap * (100 + percent) >= percent * (a + b)  # overlap / union >= threshold
     for i, leaf in enumerate(leaves):
         near = np.flatnonzero(enough(np.minimum(top[i], top).sum(axis=1), least[i], least))
@@ -187,16 +192,13 @@ def links(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[
         for x in leaf:
             y = others[label[others] != label[x]]
             y = y[enough(np.minimum(counts[x], counts[y]).sum(axis=1), size[x], size[y])]
-            if not len(y):
-                continue
-            there[place[starts[x] : starts[x] + size[x]]] = True
-            cells = np.repeat(starts[y] - np.cumsum(size[y]) + size[y], size[y]) + np.arange(size[y].sum())
-            overlap = np.add.reduceat(there[place[cells]].astype(np.int64), np.cumsum(size[y]) - size[y])
-            there[place[starts[x] : starts[x] + size[x]]] = False
-            for z in y[enough(overlap, size[x], size[y])]:
-                if label[z] != label[x]:
-                    label[label == label[z]] = label[x]
-                    found.append((int(x), int(z)))
+            while len(y):
+                now, y = y[:LEAF], y[LEAF:]
+                now = now[label[now] != label[x]]
+                for z in now[enough(_overlaps(sets[x], [sets[i] for i in now]), size[x], size[now])]:
+                    if label[z] != label[x]:
+                        label[label == label[z]] = label[x]
+                        found.append((int(x), int(z)))
     return found
 
 
@@ -243,14 +245,15 @@ def verified(docs: DataFrame, sets: DataFrame, clusters: DataFrame, percent: int
     dealt = texts.join(both, ["cluster", "block"]).withColumn("task", task)
 
     def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("cluster")
-        cluster, ids, block = (table.column(c).to_numpy() for c in ("cluster", "set_id", "block"))
+        order = np.argsort(table.column("cluster").to_numpy(), kind="stable")
+        cluster, ids, block = (table.column(c).to_numpy()[order] for c in ("cluster", "set_id", "block"))
         first, second = table.column("first")[0].as_py(), table.column("second")[0].as_py()
         found = []
         edges = np.append(np.flatnonzero(np.append(True, cluster[1:] != cluster[:-1])), len(cluster)).tolist()
         for a, b in zip(edges, edges[1:]):
             own, at = np.unique(ids[a:b], return_index=True)  # an id may stand on several rows
-            grams = shingles([table.column("text")[a + int(i)].as_py() or b"" for i in at], words)
+            texts = table.column("text").take(pa.array(order[a:b][at]))
+            grams = [g for i in range(0, len(at), 200) for g in shingles([t or b"" for t in texts[i : i + 200].to_pylist()], words)]
             real = [i for i, (s, g) in enumerate(zip(own, grams)) if set_id(g) == s]
             if len(real) > 1:
                 side = np.full(len(real), 2) if first == second else (block[a:b][at] == second).astype(int)[real]
