@@ -14,7 +14,8 @@ threshold. Documents with equal sets count as one. Then:
 3. Pairs that remain are compared exactly, unless they are connected already.
 
 Large clusters are split by size of set into blocks, and pairs of blocks are
-compared in separate tasks. Null texts, empty texts and texts without words have
+compared in separate tasks. They come about when many different documents share a
+passage; there, points are only compared if their sets share a signature. Null texts, empty texts and texts without words have
 an empty set and link with nothing.
 """
 
@@ -42,6 +43,9 @@ _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: Coordinates of the count vectors, points in a leaf, and n-grams compared in one task.
 GROUPS, LEAF, BLOCK = 64, 32, 3_000_000
 
+#: Sets in a cluster beyond which boxes overlap too much to rule out most pairs.
+MANY = 500
+
 #: Ratio of successive size ranges.
 RANGE = 1.3
 
@@ -202,6 +206,42 @@ def links(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[
     return found
 
 
+def links_by_signature(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """The same as ``links`` for many sets: only those that share a signature are compared.
+
+    Sets with one signature stand in a run. The pairs at distance 1, 2, 3, ... in
+    all runs are compared in turn; runs whose sets are all connected drop out.
+    """
+    size = np.array([len(s) for s in sets])
+    counts = np.array([np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets], np.int32)
+    signed = [signatures(s, percent) for s in sets]
+    owner, found = np.repeat(np.arange(len(sets)), [len(s) for s in signed]), np.concatenate(signed)
+    order = np.lexsort([owner, found])
+    owner, run = owner[order], np.cumsum(np.append(0, np.diff(found[order]) != 0))
+    label, out, far = np.arange(len(sets)), [], 1
+    while True:
+        # keep the runs that still hold sets of different components
+        starts = np.flatnonzero(np.append(True, np.diff(run) != 0))[: len(run)]
+        if not len(starts):
+            return out
+        own = label[owner]
+        mixed = np.minimum.reduceat(own, starts) != np.maximum.reduceat(own, starts)
+        stay = np.repeat(mixed & (np.diff(np.append(starts, len(run))) > far), np.diff(np.append(starts, len(run))))
+        owner, run = owner[stay], run[stay]
+        at = np.flatnonzero(run[far:] == run[:-far]) if len(run) > far else np.zeros(0, np.int64)
+        pairs = np.unique(np.c_[owner[at], owner[at + far]], axis=0)
+        a, b = pairs[:, 0], pairs[:, 1]
+        fit = (label[a] != label[b]) & ((side[a] != side[b]) | (side[a] == 2))
+        for i in range(0, len(pairs), 10_000):
+            x, y = (c[i : i + 10_000][fit[i : i + 10_000]] for c in (a, b))
+            near = np.minimum(counts[x], counts[y]).sum(axis=1) * (100 + percent) >= percent * (size[x] + size[y])
+            for p, q in zip(x[near].tolist(), y[near].tolist()):
+                if label[p] != label[q] and _overlaps(sets[p], [sets[q]])[0] * (100 + percent) >= percent * (size[p] + size[q]):
+                    label[label == label[q]] = label[p]
+                    out.append((p, q))
+        far += 1
+
+
 def join(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, words: int = 5) -> DataFrame:
     """Per document: doc_id, n_shingles and component_id, the smallest id that links lead to (or its own)."""
     folder = session.run_folder(spark, "ngram_join")
@@ -257,7 +297,8 @@ def verified(docs: DataFrame, sets: DataFrame, clusters: DataFrame, percent: int
             real = [i for i, (s, g) in enumerate(zip(own, grams)) if set_id(g) == s]
             if len(real) > 1:
                 side = np.full(len(real), 2) if first == second else (block[a:b][at] == second).astype(int)[real]
-                found += [(own[real[x]], own[real[y]]) for x, y in links([grams[i] for i in real], side, percent)]
+                find = links if len(real) <= MANY else links_by_signature
+                found += [(own[real[x]], own[real[y]]) for x, y in find([grams[i] for i in real], side, percent)]
         pairs = np.array(found, np.int64).reshape(-1, 2)
         return pa.table([pairs[:, 0], pairs[:, 1]], names=["a", "b"])
 
