@@ -1,32 +1,32 @@
 """Lloyd's k-means on ``ARRAY<DOUBLE>`` vectors.
 
-The model is k centroids: the only thing besides scalars that reaches the
-Spark driver. Its size is checked (``MAX_MODEL_VALUES``) and it is broadcast
-to the tasks as one row, so labelling points is a narrow, shuffle-free
-projection: every point is compared with every centroid inside one JVM
-expression, and the nearest wins, the lowest cluster id on ties.
-
-One step labels the points and averages them per cluster in one two-phase
-aggregation (one ``sum`` per dimension, partial sums per task), so a cluster
-holding a third of all points costs one partial row per task. Clusters that
-receive no point are dropped for good and the rest are renumbered 0.. in
-their old order. The same aggregation also gives the cost (sum of squared
-distances) of the model it started from.
+The model is k centroids, held by the Spark driver and sent to every task.
+Points are labelled in Arrow batches with NumPy, without a shuffle: a slice of
+points is compared with a block of centroids at a time and the nearest so far is
+kept, the lowest cluster id on ties. Memory depends on the sizes of slice and
+block, not on k.
+
+A step labels the points and sums them per cluster within each task, so at most
+k rows per task are shuffled, however uneven the clusters. Clusters that receive
+no point are dropped for good and the rest are renumbered 0.. in their old order.
+The same sums give the cost (sum of squared distances) of the model the step
+started from.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from meridian.functions.vectors import squared_distance
-
-# Largest model (k * dim doubles, 32 MB) shipped to the tasks as a literal.
-MAX_MODEL_VALUES = 4_000_000
+# Values compared at once: points in a slice x centroids in a block x dimensions.
+SLICE_VALUES = 1_000_000
 
 
 @dataclass
@@ -42,28 +42,11 @@ class Model:
     def k(self) -> int:
         return len(self.ids)
 
-    def check_size(self) -> None:
-        dim = len(self.centroids[0]) if self.centroids else 0
-        if self.k * dim > MAX_MODEL_VALUES:
-            raise ValueError(
-                f"model of {self.k} x {dim} values exceeds {MAX_MODEL_VALUES}; "
-                "raise MAX_MODEL_VALUES only if executors can hold it in every task"
-            )
-
 
 def collect_model(centroids: DataFrame, id_col: str = "cluster_id", col: str = "centroid") -> Model:
     """Bring a k-row centroid table to the Spark driver, in ``id_col`` order."""
-    # One pass gives the row count and the widest centroid, so the size is
-    # checked before anything is collected.
-    k, widest = centroids.agg(F.count(F.lit(1)), F.max(F.size(col))).first()
-    if k == 0:
-        return Model([], [])
-    if k * widest > MAX_MODEL_VALUES:
-        Model([0] * k, [[0.0] * widest]).check_size()
     rows = centroids.select(id_col, col).orderBy(id_col).collect()
-    model = Model([int(r[0]) for r in rows], [list(map(float, r[1])) for r in rows])
-    model.check_size()
-    return model
+    return Model([int(r[0]) for r in rows], [list(map(float, r[1])) for r in rows])
 
 
 def model_frame(spark: SparkSession, model: Model) -> DataFrame:
@@ -73,68 +56,71 @@ def model_frame(spark: SparkSession, model: Model) -> DataFrame:
     return spark.createDataFrame(rows, "cluster_id INT, centroid ARRAY<DOUBLE>, n BIGINT")
 
 
-def model_row(spark: SparkSession, model: Model) -> DataFrame:
-    """The model as one row ``_cs ARRAY<ARRAY<DOUBLE>>, _ids ARRAY<INT>`` (size-checked)."""
-    model.check_size()
-    return spark.createDataFrame([(model.centroids, model.ids)], "_cs ARRAY<ARRAY<DOUBLE>>, _ids ARRAY<INT>")
+def nearest(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of and squared distance to each point's nearest centroid; the lowest index on ties."""
+    best, least = np.zeros(len(points), np.int64), np.full(len(points), np.inf)
+    dim = max(1, points.shape[1])
+    block = max(1, min(len(centroids), SLICE_VALUES // (64 * dim)))
+    rows = max(1, SLICE_VALUES // (block * dim))
+    for a in range(0, len(points), rows):
+        part = points[a : a + rows]
+        for b in range(0, len(centroids), block):
+            apart = part[:, None, :] - centroids[None, b : b + block, :]
+            distance = np.einsum("pcd,pcd->pc", apart, apart)
+            at = distance.argmin(axis=1)
+            found = distance[np.arange(len(part)), at]
+            closer = found < least[a : a + rows]
+            best[a : a + rows][closer] = at[closer] + b
+            least[a : a + rows][closer] = found[closer]
+    return best, least
 
 
-def with_model(points: DataFrame, model: Model) -> DataFrame:
-    """Attach the model to every point through a broadcast of its single row.
+def _vectors(column: pa.ListArray, dim: int) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
 
-    The points stay where they are (a broadcast nested-loop join with one
-    row on the build side), and the model is data, not a literal, so the
-    generated code is the same for every step and is compiled once.
-    """
+
+def _arrays(model: Model) -> tuple[np.ndarray, np.ndarray]:
     if model.k == 0:
         raise ValueError("the model has no centroids")
-    return points.crossJoin(F.broadcast(model_row(points.sparkSession, model)))
-
-
-def nearest_of(features: Column | str, centroids: Column) -> Column:
-    """``struct(d2, i)`` of the nearest centroid: squared distance and 0-based index; lowest index on ties."""
-    features = F.col(features) if isinstance(features, str) else features
-    scored = F.transform(centroids, lambda c, i: F.struct(squared_distance(features, c).alias("d2"), i.alias("i")))
-    return F.array_min(scored)
-
-
-def _labelled(points: DataFrame, model: Model, col: str, keep: list[str]) -> DataFrame:
-    """``keep`` columns plus ``_near`` = ``struct(cluster_id, d2)`` of each point's nearest centroid.
-
-    The search over the centroids runs once per point: it is projected on its
-    own, and the id and distance are read from its result in the next
-    projection (Catalyst does not merge projections that would repeat it).
-    """
-    best = with_model(points, model).select(*keep, "_ids", nearest_of(col, F.col("_cs")).alias("_best"))
-    return best.select(
-        *keep,
-        F.struct(
-            F.element_at(F.col("_ids"), F.col("_best.i") + 1).alias("cluster_id"), F.col("_best.d2").alias("d2")
-        ).alias("_near"),
-    )
+    return np.array(model.ids, np.int32), np.array(model.centroids, float)
 
 
 def assign_clusters(points: DataFrame, model: Model, col: str = "features") -> DataFrame:
     """Add ``cluster_id`` and ``distance`` (Euclidean) of each point's nearest centroid."""
-    return _labelled(points, model, col, points.columns).select(
-        *points.columns,
-        F.col("_near.cluster_id").alias("cluster_id"),
-        F.sqrt(F.col("_near.d2")).alias("distance"),
-    )
+    ids, centroids = _arrays(model)
+    place = points.columns.index(col)
+    schema = T.StructType([*points.schema, T.StructField("cluster_id", T.IntegerType()), T.StructField("distance", T.DoubleType())])
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at, squared = nearest(_vectors(batch.column(place), centroids.shape[1]), centroids)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids[at]), pa.array(np.sqrt(squared))], names=schema.names)
+
+    return points.mapInArrow(label, schema)
 
 
 def cluster_stats(points: DataFrame, model: Model, dim: int, col: str = "features") -> DataFrame:
     """Per non-empty cluster: ``cluster_id, vector_sum, n, cost`` under ``model``."""
-    labelled = _labelled(points.select(F.col(col).alias("_v")), model, "_v", ["_v"])
-    return labelled.groupBy(F.col("_near.cluster_id").alias("cluster_id")).agg(
-        *[F.sum(F.col("_v")[i]).alias(f"_s{i}") for i in range(dim)],
-        F.count(F.lit(1)).alias("n"),
-        F.sum("_near.d2").alias("cost"),
-    ).select(
-        "cluster_id",
-        F.array(*[F.col(f"_s{i}") for i in range(dim)]).alias("vector_sum"),
-        "n",
-        "cost",
+    ids, centroids = _arrays(model)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, n, cost = np.zeros((len(ids), dim)), np.zeros(len(ids), np.int64), np.zeros(len(ids))
+        for batch in batches:
+            vectors = _vectors(batch.column(0), dim)
+            at, squared = nearest(vectors, centroids)
+            for i in range(dim):
+                sums[:, i] += np.bincount(at, vectors[:, i], len(ids))
+            n += np.bincount(at, minlength=len(ids))
+            cost += np.bincount(at, squared, len(ids))
+        full = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids[full]), pa.array(list(sums[full]), pa.list_(pa.float64())), pa.array(n[full]), pa.array(cost[full])],
+            names=["cluster_id", "vector_sum", "n", "cost"],
+        )
+
+    partial = points.select(col).mapInArrow(add_up, "cluster_id int, vector_sum array<double>, n long, cost double")
+    return partial.groupBy("cluster_id").agg(
+        F.array(*[F.sum(F.col("vector_sum")[i]) for i in range(dim)]).alias("vector_sum"), F.sum("n").alias("n"), F.sum("cost").alias("cost")
     )
 
 
@@ -152,7 +138,8 @@ def kmeans_step(points: DataFrame, model: Model, dim: int, col: str = "features"
 
 def model_cost(points: DataFrame, model: Model, col: str = "features") -> float:
     """Sum over the points of the squared distance to the nearest centroid."""
-    return float(_labelled(points, model, col, []).agg(F.sum("_near.d2")).first()[0] or 0.0)
+    stats = cluster_stats(points, model, len(model.centroids[0]) if model.k else 0, col)
+    return float(stats.agg(F.sum("cost")).first()[0] or 0.0)
 
 
 def spread(points: DataFrame) -> DataFrame:

@@ -191,7 +191,7 @@ def pagerank_step(graph: LinkGraph, ranks: DataFrame, damping: float = 0.85, tra
     else:
         text = _STEP_SQL.replace("MASS", ":mass")
         params["mass"] = float(mass)
-    change = ", abs(rank - prev) / rank AS change" if track_change else ""
+    change = ", CASE WHEN rank = prev THEN 0.0D WHEN rank = 0 THEN 1.0D ELSE abs(rank - prev) / rank END AS change" if track_change else ""
     spark = ranks.sparkSession
     text = text.replace("{change}", change).replace("LINKS", graph.view)
     return spark.sql(text, args=params, ranks=ranks)
@@ -303,14 +303,14 @@ def saved_steps(spark: SparkSession, state_dir: str) -> dict[int, str]:
 
 def resume_pagerank(nodes: DataFrame, links: DataFrame, state_dir: str, iterations: int = 10,
                     damping: float = 0.85, validate: bool = True, split_links: int = SPLIT_LINKS) -> DataFrame:
-    """Finish a stopped run from the last completed step saved in ``state_dir``.
+    """Finish a stopped run from the last completed step up to ``iterations`` saved in ``state_dir``.
 
     Saved ranks need ``node, rank``. They are rejected when their node set
     differs from the graph's. New steps are written into the same folder.
     """
     _check_parameters(iterations, damping)
     spark = nodes.sparkSession
-    steps = saved_steps(spark, state_dir)
+    steps = {i: path for i, path in saved_steps(spark, state_dir).items() if i <= iterations}
     if not steps:
         return pagerank(nodes, links, iterations, damping, state_dir, validate, split_links)
     last = max(steps)

@@ -1,14 +1,13 @@
 """Ordering ranks: top-k reports, full sorts with positions, and quantiles.
 
-Ranks computed in different summation orders differ in the last bits, so two
-nodes with the same in-link structure may not hold bit-equal ranks. Ordering
-therefore uses the rank rounded to 12 significant digits, then the node id:
-ranks that agree to about 1e-12 relative count as a tie, broken by id.
-
-Top-k is planned as ``TakeOrderedAndProject`` (each task keeps its best k and
-only those reach the final merge), never as a global sort. The full sort is a
-range-partitioned sort; positions come from per-partition counts, not from a
-window over one partition.
+Ranks computed in different summation orders differ in the last bits. Ranks
+therefore tie when they agree within ``AGREE`` relative: in rank order, a new
+group begins where the step down from the rank before is larger, and the node id
+orders the rows of a group.
+
+Top-k keeps the best k rows per task, never sorting the table. The full sort is
+range-partitioned; positions come from per-partition counts, and groups from
+windows over blocks of rows, not from a window over one partition.
 """
 
 from __future__ import annotations
@@ -16,22 +15,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SIGNIFICANT_DIGITS = 12
+AGREE = 1e-12
 
+# Rows per window when a sorted table is cut into groups of ties.
+BLOCK_ROWS = 1_000_000
 
-def tie_key(rank: Column | str) -> Column:
-    """The rank rounded to 12 significant digits, as an ordering key."""
-    r = F.col(rank) if isinstance(rank, str) else rank
-    exponent = F.floor(F.log10(F.abs(r))) - F.lit(SIGNIFICANT_DIGITS - 1)
-    scale = F.pow(F.lit(10.0), exponent)
-    return F.when(r == 0, F.lit(0.0)).otherwise(F.rint(r / scale) * scale)
 
-
-def _order(rank_col: str, id_col: str, ties: str) -> list[Column]:
+def _by_id(id_col: str, ties: str) -> Column:
     if ties not in ("asc", "desc"):
         raise ValueError("ties must be 'asc' (lower id first) or 'desc' (higher id first)")
-    by_id = F.col(id_col).asc() if ties == "asc" else F.col(id_col).desc()
-    return [tie_key(rank_col).desc(), by_id]
+    return F.col(id_col).asc() if ties == "asc" else F.col(id_col).desc()
 
 
 def top_ranks(ranks: DataFrame, k: int = 10, ties: str = "asc", id_col: str = "node",
@@ -43,22 +36,42 @@ def top_ranks(ranks: DataFrame, k: int = 10, ties: str = "asc", id_col: str = "n
     """
     if k < 0:
         raise ValueError("k must be >= 0")
-    order = _order(rank_col, id_col, ties)
-    top = ranks.orderBy(*order).limit(k)
-    # k rows at most: numbering them in one partition is bounded by k.
-    w = Window.orderBy(*order)
-    return top.select(F.row_number().over(w).cast("int").alias("position"), *ranks.columns)
+    by_id = _by_id(id_col, ties)
+    last = ranks.orderBy(F.col(rank_col).desc()).limit(k).agg(F.min(rank_col)).first()[0]
+    # Rows above the k-th rank are fewer than k; of those that tie with it, k are enough.
+    margin = abs(last or 0.0) * AGREE
+    above = ranks.where(F.col(rank_col) > F.lit(last) + margin)
+    level = ranks.where(F.abs(F.col(rank_col) - F.lit(last)) <= margin).orderBy(by_id).limit(k)
+    down = Window.orderBy(F.col(rank_col).desc())
+    before = F.lag(rank_col).over(down)
+    few = above.unionByName(level).withColumn("_new", (before - F.col(rank_col) > F.abs(before) * AGREE).cast("int"))
+    few = few.withColumn("_group", F.coalesce(F.sum("_new").over(down.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)))
+    placed = few.withColumn("position", F.row_number().over(Window.orderBy("_group", by_id)).cast("int"))
+    return placed.where(F.col("position") <= k).select("position", *ranks.columns).orderBy("position")
 
 
 def sort_ranks(ranks: DataFrame, ties: str = "asc", id_col: str = "node", rank_col: str = "rank") -> DataFrame:
     """Every row in rank order with a 1-based ``position`` (BIGINT).
 
-    The sort is range-partitioned and checkpointed, then each row's position
-    is its partition's offset (from per-partition counts) plus its place in
-    the partition.
+    A first sort, by rank alone, finds the groups of ties; a second one orders
+    the rows by group and id. No window holds more than ``BLOCK_ROWS`` rows.
     """
-    order = _order(rank_col, id_col, ties)
-    return with_positions(ranks.orderBy(*order))
+    by_id = _by_id(id_col, ties)
+    rows = with_positions(ranks.orderBy(F.col(rank_col).desc())).withColumn("_block", F.floor((F.col("position") - 1) / BLOCK_ROWS))
+    # One row per block: the rank that the next block follows on.
+    blocks = rows.groupBy("_block").agg(F.min(rank_col).alias("_last"))
+    rows = rows.join(F.broadcast(blocks.select((F.col("_block") + 1).alias("_block"), "_last")), "_block", "left")
+    within = Window.partitionBy("_block").orderBy("position")
+    before = F.coalesce(F.lag(rank_col).over(within), F.col("_last"))
+    new = before.isNull() | (before - F.col(rank_col) > F.abs(before) * AGREE)
+    rows = rows.withColumn("_start", F.when(new, F.col("position")))
+    starts = rows.groupBy("_block").agg(F.max("_start").alias("_start"))
+    carried = starts.select(
+        "_block", F.max("_start").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)).alias("_carried")
+    )
+    group = F.coalesce(F.max("_start").over(within), F.col("_carried"))
+    grouped = rows.join(F.broadcast(carried), "_block").withColumn("_group", group)
+    return with_positions(grouped.orderBy("_group", by_id).select(*ranks.columns))
 
 
 def with_positions(sorted_df: DataFrame) -> DataFrame:

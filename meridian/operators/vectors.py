@@ -50,7 +50,7 @@ def sum_vectors_by_key(df: DataFrame, keys: list[str], col: str = "features", di
     """``<keys>, vector_sum, n``: element-wise sums and row counts per key.
 
     Every row counts, repeats included. All vectors of one key must have the
-    same length, otherwise the job fails. With no keys this is the global sum.
+    same length, otherwise the job fails; different keys may differ. With no keys this is the global sum.
     """
     if dim is None:
         dim = vector_length(df, col)
@@ -66,7 +66,7 @@ def sum_vectors_by_key(df: DataFrame, keys: list[str], col: str = "features", di
     checked = F.when(
         F.col("_lo") != F.col("_hi"),
         F.raise_error(F.concat(F.lit("vectors of different lengths under key "), key_text)),
-    ).otherwise(vector)
+    ).otherwise(F.slice(vector, F.lit(1), F.greatest(F.col("_hi"), F.lit(0))))
     return agg.select(*keys, checked.cast("array<double>").alias("vector_sum"), F.col("n").cast("bigint").alias("n"))
 
 

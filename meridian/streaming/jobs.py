@@ -72,8 +72,8 @@ def keyed_vector_sums(rows: DataFrame, dim: int, table: str, checkpoint: str, on
                       key: str = "key", col: str = "features") -> StreamingQuery:
     """Running element-wise sums and counts per key; every row counts, repeats included.
 
-    Publishes ``key, vector_sum, n``. Vectors of one key must all have
-    ``dim`` values, otherwise the micro-batch fails.
+    Publishes ``key, vector_sum, n``. Vectors of one key must be
+    equally long, with ``dim`` values at most, otherwise the micro-batch fails.
     """
     agg = rows.groupBy(key).agg(
         *_element_sums(col, dim),
@@ -83,10 +83,10 @@ def keyed_vector_sums(rows: DataFrame, dim: int, table: str, checkpoint: str, on
     )
     vector = F.array(*[F.col(f"_s{i}").cast("double") for i in range(dim)])
     checked = F.when(
-        (F.col("_lo") != F.lit(dim)) | (F.col("_hi") != F.lit(dim)),
-        F.raise_error(F.concat(F.lit("vectors of a length other than the configured one under key "),
+        (F.col("_lo") != F.col("_hi")) | (F.col("_hi") > F.lit(dim)),
+        F.raise_error(F.concat(F.lit("vectors of different lengths, or longer than configured, under key "),
                                F.col(key).cast("string"))),
-    ).otherwise(vector)
+    ).otherwise(F.slice(vector, F.lit(1), F.greatest(F.col("_hi"), F.lit(0))))
     out = agg.select(key, checked.cast("array<double>").alias("vector_sum"), F.col("n").cast("bigint").alias("n"))
     return _start(out, _persisted(tables.upsert_sink(table, [key])), checkpoint, once)
 

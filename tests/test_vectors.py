@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -181,8 +182,7 @@ def test_labelling_does_not_shuffle_points(spark):
     pts = points_df(spark, [[0.0, 1.0], [2.0, 3.0]])
     labelled = km.assign_clusters(pts, km.Model([0, 1], [[0.0, 0.0], [1.0, 1.0]]))
     plan = labelled._jdf.queryExecution().executedPlan().toString()
-    # The only exchange broadcasts the one-row model; the points are never shuffled.
-    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
+    assert "Exchange" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
@@ -194,11 +194,19 @@ def test_top_k_plans_without_a_global_sort(spark):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_nearest_centroid_search_runs_once_per_point(spark):
-    pts = points_df(spark, [[0.0, 1.0], [2.0, 3.0]])
-    stats = km.cluster_stats(pts, km.Model([0, 1], [[0.0, 0.0], [1.0, 1.0]]), 2)
-    plan = stats._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("array_min(") == 1
+def test_nearest_matches_a_plain_search_in_blocks(monkeypatch):
+    rng = np.random.default_rng(1)
+    points, centroids = rng.integers(0, 4, (300, 3)).astype(float), rng.integers(0, 4, (70, 3)).astype(float)
+    squared = ((points[:, None] - centroids[None]) ** 2).sum(axis=2)
+    for values in (300, 1_000_000):
+        monkeypatch.setattr(km, "SLICE_VALUES", values)
+        at, least = km.nearest(points, centroids)
+        assert (at == squared.argmin(axis=1)).all() and (least == squared.min(axis=1)).all()
+
+
+def test_sums_keep_each_keys_own_length(spark):
+    rows = spark.createDataFrame([(1, [1.0, 2.0, 3.0]), (2, [5.0]), (2, [6.0])], "key long, features array<double>")
+    assert {r.key: list(r.vector_sum) for r in vec.sum_vectors_by_key(rows, ["key"]).collect()} == {1: [1.0, 2.0, 3.0], 2: [11.0]}
 
 
 def test_points_in_few_partitions_are_spread_over_the_cores(spark):
