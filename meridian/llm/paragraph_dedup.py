@@ -58,7 +58,8 @@ def repeated_paragraphs(
     placed = stored(
         spark, long.select("doc_id", "paragraph", F.length("text").alias("n_chars"), F.xxhash64("text").alias("text_id")), folder, "places"
     )
-    texts = long.select(F.xxhash64("text").alias("doc_id"), "text")
+    # from here on, each distinct paragraph counts once, however often it is copied
+    texts = stored(spark, long.select(F.xxhash64("text").alias("doc_id"), "text").dropDuplicates(["doc_id"]), folder, "texts")
 
     def measure():
         def run(batch):
@@ -68,7 +69,7 @@ def repeated_paragraphs(
         return run
 
     measured = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType())])
-    sets = stored(spark, map_texts(texts, measure, measured).distinct(), folder, "sets")
+    sets = stored(spark, map_texts(texts, measure, measured), folder, "sets")
     bands = bands_for(percent / 100, recall)
     pairs = stored(spark, candidates(spark, texts, words, lambda sets: list(band_hashes(sets, bands))), folder, "candidates")
     clusters = components(spark, pairs, "a", "b")
