@@ -15,8 +15,9 @@ threshold. Documents with equal sets count as one. Then:
 
 Large clusters are split by size of set into blocks, and pairs of blocks are
 compared in separate tasks. They come about when many different documents share a
-passage; there, points are only compared if their sets share a signature. Null texts, empty texts and texts without words have
-an empty set and link with nothing.
+passage; there, points are only compared if their sets share a signature. Null
+texts, empty texts and texts without words have an empty set and link with
+nothing.
 """
 
 from __future__ import annotations
@@ -271,17 +272,24 @@ def verified(docs: DataFrame, sets: DataFrame, clusters: DataFrame, percent: int
 
     ``docs``: doc_id, text; ``sets``: doc_id, set_id, n_shingles; ``clusters``: node (a set's id), root.
     """
+    spark = docs.sparkSession
     member = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
     member = member.join(clusters, member.set_id == clusters.node).select("set_id", "doc_id", "size", F.col("root").alias("cluster"))
-    by_size = Window.partitionBy("cluster").orderBy("size", "set_id")
-    member = member.withColumn("block", F.floor(F.sum("size").over(by_size) / BLOCK))
+    # each class of sizes has its stretch among the cluster's n-grams, over which a hash spreads its sets
+    member = member.withColumn("class", F.floor(50 * F.log("size")))
+    total = member.groupBy("cluster", "class").agg(F.sum("size").alias("total"))
+    total = total.withColumn("end", F.sum("total").over(Window.partitionBy("cluster").orderBy("class")))
+    place = F.col("end") - F.col("total") * (F.pmod(F.xxhash64("set_id"), F.lit(2**20)) + 1) / 2**20
+    member = member.join(total, ["cluster", "class"]).select("set_id", "doc_id", "size", "cluster", F.floor(place / BLOCK).alias("block"))
+    member = stored(spark, member, session.run_folder(spark, "verify"), "members")
+    tasks = 64 + 4 * (member.agg(F.sum("size")).first()[0] or 0) // BLOCK
     span = member.groupBy("cluster", "block").agg(F.min("size").alias("low"), F.max("size").alias("high"))
     other = span.select("cluster", F.col("block").alias("second"), F.col("low").alias("low2"))
     pairs = span.join(other, "cluster").filter(f"second >= block and low2 * {percent} <= high * 100").select("cluster", "block", "second")
     both = pairs.select("cluster", F.explode(F.array_distinct(F.array("block", "second"))).alias("block"), F.col("block").alias("first"), "second")
     texts = docs.join(member, "doc_id").select("set_id", "cluster", "block", F.col("text").cast("binary").alias("text"))
     # small clusters share a task
-    task = F.when(F.col("first") + F.col("second") == 0, F.pmod("cluster", F.lit(1024))).otherwise(F.col("cluster"))
+    task = F.when(F.col("first") + F.col("second") == 0, F.pmod("cluster", F.lit(tasks))).otherwise(F.col("cluster"))
     dealt = texts.join(both, ["cluster", "block"]).withColumn("task", task)
 
     def compare(table: pa.Table) -> pa.Table:
@@ -293,7 +301,8 @@ def verified(docs: DataFrame, sets: DataFrame, clusters: DataFrame, percent: int
         for a, b in zip(edges, edges[1:]):
             own, at = np.unique(ids[a:b], return_index=True)  # an id may stand on several rows
             texts = table.column("text").take(pa.array(order[a:b][at]))
-            grams = [g for i in range(0, len(at), 200) for g in shingles([t or b"" for t in texts[i : i + 200].to_pylist()], words)]
+            parts = [p for batch in pa.table([texts], names=["text"]).to_batches() for p in slices(batch, 0, 1 << 20)]
+            grams = [g for part in parts for g in shingles([t or b"" for t in part.column(0).to_pylist()], words)]
             real = [i for i, (s, g) in enumerate(zip(own, grams)) if set_id(g) == s]
             if len(real) > 1:
                 side = np.full(len(real), 2) if first == second else (block[a:b][at] == second).astype(int)[real]

@@ -40,7 +40,9 @@ def edited_copies(seed: int):
     return [*rows, (900, None), (901, ""), (902, " \n"), (903, "A b"), (904, "a B")]
 
 
-def test_join_finds_the_same_groups_as_all_pairs(spark):
+@pytest.mark.parametrize("block", [ngram_join.BLOCK, 100])
+def test_join_finds_the_same_groups_as_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
     rows = edited_copies(5)
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, component_id string").repartition(4)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.join(spark, docs).collect()}
