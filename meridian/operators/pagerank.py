@@ -89,13 +89,19 @@ def check_links(nodes: DataFrame, links: DataFrame) -> None:
             raise ValueError(f"link {row['src']} -> {row['dst']} has a {end} that is not a node")
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def prepare_graph(nodes: DataFrame, links: DataFrame, folder: str, validate: bool = True,
                   split_links: int = SPLIT_LINKS) -> LinkGraph:
     """Write the node table and the weighted link table that every step reads.
 
     ``nodes`` has a ``node`` column with distinct ids; ``links`` has ``src,
-    dst`` pairs between nodes, one row per link (repeats count). The link
-    table is returned partitioned on ``(src, salt)`` and persisted; call
+    dst`` pairs between nodes, one row per link (repeats count), or one row
+    per pair and its number of links ``w``. The link table is returned
+    partitioned on ``(src, salt)`` and persisted; call
     ``release()`` when the run is over.
     """
     if split_links < 1:
@@ -103,24 +109,25 @@ def prepare_graph(nodes: DataFrame, links: DataFrame, folder: str, validate: boo
     spark = nodes.sparkSession
     if validate:
         check_links(nodes, links)
-    pairs = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
-    per_src = pairs.groupBy("src").agg(F.sum("w").alias("out_degree"), F.count(F.lit(1)).alias("targets"))
-    fanout = F.ceil(F.col("targets") / F.lit(split_links))
-    shares = pairs.join(per_src, "src").select(
+    pairs = links if "w" in links.columns else links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
+    # Both sides of the join are read from storage: the link pipeline runs
+    # once, and Spark can split a source that holds a large share of all links.
+    pairs = _written(pairs, session.join(folder, "pairs"))
+    fanout = F.ceil(F.count(F.lit(1)) / F.lit(split_links)).cast("int")
+    sources = pairs.groupBy("src").agg(F.sum("w").alias("out_degree"), fanout.alias("fanout"))
+    sources = _written(sources, session.join(folder, "sources"))
+    shares = pairs.join(sources, "src").select(
         "src",
-        F.pmod(F.xxhash64("dst"), fanout).cast("int").alias("salt"),
+        F.pmod(F.xxhash64("dst"), F.col("fanout")).cast("int").alias("salt"),
         "dst",
         (F.col("w") / F.col("out_degree")).alias("share"),
     )
     counted = Observation()
     shares.observe(counted, F.count(F.lit(1)).alias("links")).write.parquet(session.join(folder, "shares"))
     shares = spark.read.schema(shares.schema).parquet(session.join(folder, "shares"))
-    # Sources and their salt counts come from the written shares, so the link
-    # pipeline (possibly a large join) runs once.
-    sources = shares.groupBy(F.col("src").alias("node")).agg((F.max("salt") + 1).alias("fanout"))
     node_table = (
         nodes.select("node")
-        .join(sources, "node", "left")
+        .join(sources.select(F.col("src").alias("node"), "fanout"), "node", "left")
         .select("node", F.col("fanout").isNull().alias("dangling"), F.coalesce("fanout", F.lit(0)).alias("fanout"))
     )
     # N is observed while the node table is written, at no extra job.

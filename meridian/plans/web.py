@@ -47,9 +47,27 @@ def web_graph(pages: DataFrame, feed: DataFrame) -> WebGraph:
     """Nodes are all pages; links are deduplicated, resolved links between pages."""
     nodes = pages.select(F.col("node_id").alias("node"))
     links = clean_links(feed.select("link_id", "src", "dst")).where(F.col("dst").isNotNull())
-    links = links.join(nodes.select(F.col("node").alias("src")), "src", "left_semi")
-    links = links.join(nodes.select(F.col("node").alias("dst")), "dst", "left_semi")
-    return WebGraph(pages, nodes, links.select("src", "dst"))
+    return WebGraph(pages, nodes, from_pages(links_to_pages(links, pages), pages).select("src", "dst"))
+
+
+def from_pages(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """The links whose source is a page."""
+    return links.join(pages.select(F.col("node_id").alias("src")), "src", "left_semi")
+
+
+def links_to_pages(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """The links whose target is a page."""
+    return links.join(pages.select(F.col("node_id").alias("dst")), "dst", "left_semi")
+
+
+def weighted_links(feed: DataFrame) -> DataFrame:
+    """``src, dst, w``: resolved links with parallel ones merged and counted.
+
+    Merging comes before the ends are looked up. A grouping by the same key
+    right after such a join would keep Spark from splitting it at a hub.
+    """
+    links = clean_links(feed.select("link_id", "src", "dst")).where(F.col("dst").isNotNull())
+    return links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
 
 
 def read_web(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -62,8 +80,9 @@ def read_web(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def web_ranks(pages: DataFrame, feed: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING,
               state_dir: str | None = None) -> DataFrame:
     """``node_id, rank`` of every page."""
-    wg = web_graph(pages, feed)
-    ranks = pagerank(wg.nodes, wg.links, iterations, damping, state_dir, validate=False)
+    nodes = pages.select(F.col("node_id").alias("node"))
+    links = links_to_pages(from_pages(weighted_links(feed), pages), pages)
+    ranks = pagerank(nodes, links, iterations, damping, state_dir, validate=False)
     return ranks.select(F.col("node").alias("node_id"), "rank")
 
 
@@ -89,14 +108,17 @@ def unresolved_links(pages: DataFrame, feed: DataFrame) -> DataFrame:
     return flagged.select("link_id", "src", "dst", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def page_in_links(wg: WebGraph) -> DataFrame:
-    """Per page with in-links: links in, distinct sources, self-links."""
-    pairs = wg.links.groupBy("dst", "src").agg(F.count(F.lit(1)).alias("w"))
-    return pairs.groupBy(F.col("dst").alias("node_id")).agg(
+def page_in_links(pages: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per page with in-links: links in, distinct sources, self-links.
+
+    Targets are looked up after counting, when each has a single row left.
+    """
+    counts = from_pages(weighted_links(feed), pages).groupBy("dst").agg(
         F.sum("w").alias("in_links"),
         F.count(F.lit(1)).alias("distinct_sources"),
         F.sum(F.when(F.col("src") == F.col("dst"), F.col("w")).otherwise(F.lit(0))).alias("self_links"),
     )
+    return links_to_pages(counts, pages).withColumnRenamed("dst", "node_id")
 
 
 def adjacency_from_links(wg: WebGraph) -> DataFrame:
@@ -265,7 +287,7 @@ def unresolved_links_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_in_links_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-link counts per page."""
-    return page_in_links(web_graph(*read_web(spark, data_dir)))
+    return page_in_links(*read_web(spark, data_dir))
 
 
 def adjacency_from_links_query(spark: SparkSession, data_dir: str) -> DataFrame:
