@@ -62,10 +62,20 @@ def shingles(texts: list[bytes], words: int = 5) -> list[np.ndarray]:
     grams = np.zeros(max(0, len(word) - words + 1), np.uint64)
     for i in range(words):
         grams = grams * _FACTOR + word[i : i + len(grams)]
-    grams, sets, a = mix(grams), [], 0
+    grams = mix(grams)
+    first = np.append(0, stops[:-1])
+    for a, b in zip(first.tolist(), stops.tolist()):
+        if b - a > words:
+            grams[a : b - words + 1].sort()
+    # of each text's sorted n-grams keep the first of its kind, and none that runs into the next text
+    new = np.append(True, grams[1:] != grams[:-1])[: len(grams)]
+    new[first[first < len(grams)]] = True
+    new &= np.arange(len(grams)) + words <= np.repeat(stops, stops - first)[: len(grams)]
+    place = np.append(0, np.cumsum(new))
+    kept, sets, a = grams[new], [], 0
     for b in stops.tolist():
         if b - a >= words:
-            sets.append(np.unique(grams[a : b - words + 1]))
+            sets.append(kept[place[a] : place[b - words + 1]])
         elif b > a:
             whole = b - a
             for w in word[a:b].tolist():
@@ -79,7 +89,15 @@ def shingles(texts: list[bytes], words: int = 5) -> list[np.ndarray]:
 
 def set_id(grams: np.ndarray) -> int:
     """A number that equal sets share."""
-    return int(mix(np.array([mix(grams).sum() + np.uint64(len(grams))], np.uint64)).view(np.int64)[0])
+    return int(set_ids([grams])[0])
+
+
+def set_ids(sets: list[np.ndarray]) -> np.ndarray:
+    """``set_id`` of many sets at once."""
+    size = np.array([len(s) for s in sets], np.uint64)
+    ends = np.cumsum(size).astype(np.int64)
+    sums = np.append(np.uint64(0), np.cumsum(mix(np.concatenate(sets)))) if sets else np.zeros(1, np.uint64)
+    return mix(sums[ends] - sums[ends - size.astype(np.int64)] + size).view(np.int64)
 
 
 def size_ranges(size: int, percent: int) -> list[tuple[int, int]]:
@@ -127,7 +145,8 @@ def candidates(spark: SparkSession, docs: DataFrame, words: int, sign_sets: Call
     def sign(batches):
         for batch in batches:
             for piece in slices(batch, 0):
-                sets = {set_id(s): s for s in shingles([t or b"" for t in piece.column(0).to_pylist()], words) if len(s)}
+                sets = shingles([t or b"" for t in piece.column(0).to_pylist()], words)
+                sets = {i: s for i, s in zip(set_ids(sets).tolist(), sets) if len(s)}
                 if not sets:
                     continue
                 ids, signed = np.fromiter(sets, np.int64, len(sets)), sign_sets(list(sets.values()))
@@ -176,14 +195,14 @@ def _overlaps(own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
 
 
 def links(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Pairs of similar sets that connect all sets that similar pairs connect.
+    """Pairs that connect exactly the sets that similar pairs connect, each set to one of its group.
 
     ``side`` is 0 or 1 for sets of two blocks, of which only pairs across are
     wanted, or 2 throughout if all pairs are.
     """
     size = np.array([len(s) for s in sets])
     counts = np.array([np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets], np.int32)
-    label, found = np.arange(len(sets)), []
+    label = np.arange(len(sets))
     leaves = [leaf for s in np.unique(side) for leaf in _tree(counts, np.flatnonzero(side == s))]
     top = np.array([counts[leaf].max(axis=0) for leaf in leaves])
     least = np.array([size[leaf].min() for leaf in leaves])
@@ -203,8 +222,13 @@ def links(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[
                 for z in now[enough(_overlaps(sets[x], [sets[i] for i in now]), size[x], size[now])]:
                     if label[z] != label[x]:
                         label[label == label[z]] = label[x]
-                        found.append((int(x), int(z)))
-    return found
+    return _stars(label)
+
+
+def _stars(label: np.ndarray) -> list[tuple[int, int]]:
+    """Each set with the one its group is labelled by: such links take fewer rounds to follow than chains."""
+    at = np.flatnonzero(label != np.arange(len(label)))
+    return list(zip(label[at].tolist(), at.tolist()))
 
 
 def links_by_signature(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -219,12 +243,12 @@ def links_by_signature(sets: list[np.ndarray], side: np.ndarray, percent: int) -
     owner, found = np.repeat(np.arange(len(sets)), [len(s) for s in signed]), np.concatenate(signed)
     order = np.lexsort([owner, found])
     owner, run = owner[order], np.cumsum(np.append(0, np.diff(found[order]) != 0))
-    label, out, far = np.arange(len(sets)), [], 1
+    label, far = np.arange(len(sets)), 1
     while True:
         # keep the runs that still hold sets of different components
         starts = np.flatnonzero(np.append(True, np.diff(run) != 0))[: len(run)]
         if not len(starts):
-            return out
+            return _stars(label)
         own = label[owner]
         mixed = np.minimum.reduceat(own, starts) != np.maximum.reduceat(own, starts)
         stay = np.repeat(mixed & (np.diff(np.append(starts, len(run))) > far), np.diff(np.append(starts, len(run))))
@@ -239,7 +263,6 @@ def links_by_signature(sets: list[np.ndarray], side: np.ndarray, percent: int) -
             for p, q in zip(x[near].tolist(), y[near].tolist()):
                 if label[p] != label[q] and _overlaps(sets[p], [sets[q]])[0] * (100 + percent) >= percent * (size[p] + size[q]):
                     label[label == label[q]] = label[p]
-                    out.append((p, q))
         far += 1
 
 
@@ -252,7 +275,7 @@ def join(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col:
     def measure():
         def run(texts):
             sets = shingles([t or b"" for t in texts], words)
-            return [[len(s) for s in sets], [set_id(s) for s in sets]]
+            return [[len(s) for s in sets], set_ids(sets)]
 
         return run
 
@@ -303,7 +326,7 @@ def verified(docs: DataFrame, sets: DataFrame, clusters: DataFrame, percent: int
             texts = table.column("text").take(pa.array(order[a:b][at]))
             parts = [p for batch in pa.table([texts], names=["text"]).to_batches() for p in slices(batch, 0, 1 << 20)]
             grams = [g for part in parts for g in shingles([t or b"" for t in part.column(0).to_pylist()], words)]
-            real = [i for i, (s, g) in enumerate(zip(own, grams)) if set_id(g) == s]
+            real = np.flatnonzero(set_ids(grams) == own).tolist()
             if len(real) > 1:
                 side = np.full(len(real), 2) if first == second else (block[a:b][at] == second).astype(int)[real]
                 find = links if len(real) <= MANY else links_by_signature

@@ -24,7 +24,7 @@ from meridian import session
 from meridian.llm.batches import map_texts, stored
 from meridian.llm.components import components
 from meridian.llm.hashing import mix
-from meridian.llm.ngram_join import candidates, set_id, shingles, verified
+from meridian.llm.ngram_join import candidates, set_ids, shingles, verified
 
 #: MinHash values in a band: unrelated paragraphs hardly ever agree on three.
 ROWS = 3
@@ -53,7 +53,7 @@ def repeated_paragraphs(
     """doc_id, paragraph (line number from 0), n_chars, kept_doc_id and kept_paragraph of each removal."""
     folder = session.run_folder(spark, "paragraphs")
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
-    blanks = F.length("text") - F.length(F.translate("text", " \t", ""))
+    blanks = F.octet_length("text") - F.octet_length(F.replace(F.replace("text", F.lit(" ")), F.lit("\t")))
     long = lines.filter(blanks >= min_words - 1)
     placed = stored(
         spark, long.select("doc_id", "paragraph", F.length("text").alias("n_chars"), F.xxhash64("text").alias("text_id")), folder, "places"
@@ -64,7 +64,7 @@ def repeated_paragraphs(
     def measure():
         def run(batch):
             sets = shingles([t or b"" for t in batch], words)
-            return [[len(s) for s in sets], [set_id(s) for s in sets]]
+            return [[len(s) for s in sets], set_ids(sets)]
 
         return run
 
