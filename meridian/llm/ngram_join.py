@@ -234,36 +234,66 @@ def _stars(label: np.ndarray) -> list[tuple[int, int]]:
 def links_by_signature(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """The same as ``links`` for many sets: only those that share a signature are compared.
 
-    Sets with one signature stand in a run. The pairs at distance 1, 2, 3, ... in
-    all runs are compared in turn; runs whose sets are all connected drop out.
+    Sets with one signature stand in a run. First neighbours in a run are
+    compared, which connects most copies. Then each set outside the largest group
+    of a run is compared with the rest of that run, so no pair across groups is
+    left out, and large groups cost no time of their own.
     """
     size = np.array([len(s) for s in sets])
     counts = np.array([np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets], np.int32)
     signed = [signatures(s, percent) for s in sets]
     owner, found = np.repeat(np.arange(len(sets)), [len(s) for s in signed]), np.concatenate(signed)
     order = np.lexsort([owner, found])
-    owner, run = owner[order], np.cumsum(np.append(0, np.diff(found[order]) != 0))
-    label, far = np.arange(len(sets)), 1
-    while True:
-        # keep the runs that still hold sets of different components
-        starts = np.flatnonzero(np.append(True, np.diff(run) != 0))[: len(run)]
-        if not len(starts):
-            return _stars(label)
-        own = label[owner]
-        mixed = np.minimum.reduceat(own, starts) != np.maximum.reduceat(own, starts)
-        stay = np.repeat(mixed & (np.diff(np.append(starts, len(run))) > far), np.diff(np.append(starts, len(run))))
-        owner, run = owner[stay], run[stay]
-        at = np.flatnonzero(run[far:] == run[:-far]) if len(run) > far else np.zeros(0, np.int64)
-        pairs = np.unique(np.c_[owner[at], owner[at + far]], axis=0)
-        a, b = pairs[:, 0], pairs[:, 1]
-        fit = (label[a] != label[b]) & ((side[a] != side[b]) | (side[a] == 2))
-        for i in range(0, len(pairs), 10_000):
-            x, y = (c[i : i + 10_000][fit[i : i + 10_000]] for c in (a, b))
-            near = np.minimum(counts[x], counts[y]).sum(axis=1) * (100 + percent) >= percent * (size[x] + size[y])
-            for p, q in zip(x[near].tolist(), y[near].tolist()):
-                if label[p] != label[q] and _overlaps(sets[p], [sets[q]])[0] * (100 + percent) >= percent * (size[p] + size[q]):
-                    label[label == label[q]] = label[p]
-        far += 1
+    owner, run = owner[order], np.cumsum(np.append(0, np.diff(found[order]) != 0))[: len(order)]
+    del signed, found, order
+    label = np.arange(len(sets))
+    known, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    grams, holds = np.split(codes.astype(np.int32), np.cumsum(size)[:-1]), np.zeros(len(known), bool)
+    del known, codes
+
+    def connect(x: int, others: np.ndarray) -> None:
+        near = np.minimum(counts[x], counts[others]).sum(axis=1) * (100 + percent) >= percent * (size[x] + size[others])
+        others = others[near]
+        holds[grams[x]] = True
+        while len(others):
+            now, others = others[:MANY], others[MANY:]
+            shared = np.add.reduceat(holds[np.concatenate([grams[y] for y in now])], np.cumsum(size[now]) - size[now], dtype=np.int64)
+            for y in now[shared * (100 + percent) >= percent * (size[x] + size[now])].tolist():
+                if label[y] != label[x]:
+                    label[label == label[y]] = label[x]
+            others = others[label[others] != label[x]]
+        holds[grams[x]] = False
+
+    at = np.flatnonzero(run[1:] == run[:-1])
+    pairs = np.unique(owner[at] * len(sets) + owner[at + 1])
+    first, second = pairs // len(sets), pairs % len(sets)
+    fit = (side[first] != side[second]) | (side[first] == 2)
+    first, second = first[fit], second[fit]
+    edges = np.append(np.flatnonzero(np.append(True, np.diff(first) != 0))[: len(first)], len(first)).tolist()
+    for a, b in zip(edges, edges[1:]):
+        x, others = int(first[a]), second[a:b]
+        others = others[label[others] != label[x]]
+        if len(others):
+            connect(x, others)
+
+    # the largest group of each run waits; all others look for it and for each other
+    starts = np.flatnonzero(np.append(True, np.diff(run) != 0))[: len(run)]
+    ends = np.append(starts[1:], len(run))
+    group, many = np.unique(run * len(sets) + label[owner], return_counts=True)
+    by_size = np.lexsort([many, group // len(sets)])
+    largest = group[by_size][np.cumsum(np.bincount(group // len(sets), minlength=len(starts))) - 1] % len(sets)
+    ask = np.flatnonzero(label[owner] != largest[run])
+    ask = ask[np.argsort(owner[ask], kind="stable")]
+    edges = np.append(np.flatnonzero(np.append(True, np.diff(owner[ask]) != 0))[: len(ask)], len(ask)).tolist()
+    for a, b in zip(edges, edges[1:]):
+        x, met = int(owner[ask[a]]), np.zeros(len(sets), bool)
+        for r in run[ask[a:b]].tolist():
+            met[owner[starts[r] : ends[r]]] = True
+        met &= (label != label[x]) & ((side != side[x]) | (side == 2))
+        others = np.flatnonzero(met)
+        if len(others):
+            connect(x, others)
+    return _stars(label)
 
 
 def join(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, words: int = 5) -> DataFrame:
