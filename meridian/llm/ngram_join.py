@@ -340,10 +340,11 @@ def verified(docs: DataFrame, sets: DataFrame, clusters: DataFrame, percent: int
     other = span.select("cluster", F.col("block").alias("second"), F.col("low").alias("low2"))
     pairs = span.join(other, "cluster").filter(f"second >= block and low2 * {percent} <= high * 100").select("cluster", "block", "second")
     both = pairs.select("cluster", F.explode(F.array_distinct(F.array("block", "second"))).alias("block"), F.col("block").alias("first"), "second")
-    texts = docs.join(member, "doc_id").select("set_id", "cluster", "block", F.col("text").cast("binary").alias("text"))
     # small clusters share a task
     task = F.when(F.col("first") + F.col("second") == 0, F.pmod("cluster", F.lit(tasks))).otherwise(F.col("cluster"))
-    dealt = texts.join(both, ["cluster", "block"]).withColumn("task", task)
+    # the tasks of a set are settled before its text is fetched, so that texts are not shuffled for it
+    dealt = member.drop("size").join(both, ["cluster", "block"]).withColumn("task", task)
+    dealt = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(dealt, "doc_id").drop("doc_id")
 
     def compare(table: pa.Table) -> pa.Table:
         order = np.argsort(table.column("cluster").to_numpy(), kind="stable")
