@@ -13,7 +13,8 @@ shuffled by anchor.
   passage, their bytes are fetched and put in suffix order. The
   longest-previous-factor rule, restricted to matches of ``least`` bytes, finds
   the earlier match: the smallest document among the previous and next suffixes
-  that share these bytes.
+  that share these bytes. Of equal stretches in one document a single one is
+  fetched; what is found in it goes from the others too.
 
 Null and empty texts keep nothing and lose nothing. Rows with the same id never
 remove each other's text; a null id counts as the largest.
@@ -121,7 +122,8 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, text_col: str, least: i
                 yield pa.RecordBatch.from_arrays([pa.array(present, pa.int32()), *blobs], names=packed.names)
 
     spans = T.StructType([T.StructField(c, T.LongType()) for c in ("doc", "version", "start", "end")])
-    judged = T.StructType([*spans, T.StructField("group", T.IntegerType())])
+    # copies: version and start of equal stretches in the same document, as pairs of 64-bit numbers
+    judged = T.StructType([*spans, T.StructField("group", T.IntegerType()), T.StructField("copies", T.BinaryType())])
 
     def compare(table: pa.Table) -> pa.Table:
         anchor, content, doc, version, many, start, length = (
@@ -132,20 +134,26 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, text_col: str, least: i
         anchor, content, doc, version, start, length = (c[order] for c in (anchor, content, doc, version, start, length))
         new_anchor = np.append(True, anchor[1:] != anchor[:-1])
         new = new_anchor | np.append(True, content[1:] != content[:-1])
-        later = doc > doc[new][np.cumsum(new) - 1]
+        first = np.flatnonzero(new)[np.cumsum(new) - 1]
+        later = doc > doc[first]
         kinds = np.add.reduceat(new, np.flatnonzero(new_anchor))  # different stretches with this anchor
         unclear = new & (kinds[np.cumsum(new_anchor) - 1] > 1)
         pick = np.flatnonzero(later | unclear)
+        again = np.flatnonzero(unclear[first] & ~later & ((version != version[first]) | (start != start[first])))
+        places = np.unique(np.c_[first[again], version[again], start[again]], axis=0)
+        held, at = np.unique(places[:, 0], return_index=True)
+        copies = np.full(len(pick), None, object)
+        copies[np.searchsorted(pick, held)] = [p.tobytes() for p in np.split(places[:, 1:], at[1:])][: len(held)]
         group = pa.array(np.where(later[pick], -1, table.column("group")[0].as_py()), pa.int32())
         start, end = start[pick].astype(np.int64), start[pick].astype(np.int64) + length[pick]
-        return pa.table([*map(pa.array, (doc[pick], version[pick], start, end)), group], names=judged.names)
+        return pa.table([*map(pa.array, (doc[pick], version[pick], start, end)), group, pa.array(copies, pa.binary())], names=judged.names)
 
     found = stored(spark, texts.mapInArrow(cut, packed).groupBy("group").applyInArrow(compare, judged), folder, "stretches")
-    wanted = found.filter("group >= 0").groupBy("doc", "version").agg(F.collect_list(F.struct("group", "start", "end")).alias("wanted"))
+    wanted = found.filter("group >= 0").groupBy("doc", "version").agg(F.collect_list(F.struct("group", "start", "end", "copies")).alias("wanted"))
     # all columns of ``docs`` are kept here, so that Spark shuffles them once for this join and the last one
     fetched = docs.join(wanted, (docs._doc == wanted.doc) & (docs._version == wanted.version)).drop("doc", "version")
     keys = [fetched.columns.index(c) for c in ("_doc", "_version", text_col, "wanted")]
-    piece = T.StructType([judged["group"], *[T.StructField(c, T.LongType()) for c in ("doc", "version", "start")], T.StructField("bytes", T.BinaryType())])
+    piece = T.StructType([judged["group"], *spans[:3], judged["copies"], T.StructField("bytes", T.BinaryType())])
 
     def fetch(batches):
         for batch in batches:
@@ -156,8 +164,9 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, text_col: str, least: i
                 group, start, end = (places.field(i).to_numpy() for i in range(3))
                 texts = text.cast(pa.binary()).to_pylist()
                 strings = [texts[r][a:b] for r, a, b in zip(row.tolist(), start.tolist(), end.tolist())]
-                arrays = (group, doc.to_numpy()[row], version.to_numpy()[row], start, strings)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in arrays[:4]] + [pa.array(strings, pa.binary())], names=piece.names)
+                arrays = (group, doc.to_numpy()[row], version.to_numpy()[row], start)
+                blobs = [places.field(3).cast(pa.binary()), pa.array(strings, pa.binary())]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, arrays), *blobs], names=piece.names)
 
     def order_suffixes(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc", "ascending"), ("version", "ascending"), ("start", "ascending")])
@@ -167,14 +176,18 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, text_col: str, least: i
         owner = np.repeat(np.arange(len(texts)), size)
         at = earlier_matches(np.frombuffer(b"".join(texts), np.uint8), owner, doc, least)
         own = owner[at]
-        begin = start[own] + at - (np.cumsum(size) - size)[own]
+        begin = at - (np.cumsum(size) - size)[own]
         new = np.append(True, (np.diff(at) != 1) | (np.diff(own) != 0))[: len(at)]
         last = np.append(np.flatnonzero(new)[1:] - 1, len(at) - 1)[: new.sum()]
-        own = own[new]
-        return pa.table([doc[own], version[own], begin[new], begin[last] + least], names=spans.names)
+        own, begin, end = own[new], begin[new], begin[last] + least
+        # each span stands in its piece and in the copies of that piece
+        copies = [np.frombuffer(c or b"", np.int64).reshape(-1, 2) for c in table.column("copies").take(pa.array(own)).to_pylist()]
+        span = np.append(np.arange(len(own)), np.repeat(np.arange(len(own)), [len(c) for c in copies])).astype(np.int64)
+        version, start = np.concatenate([np.c_[version[own], start[own]], *copies]).T
+        return pa.table([doc[own][span], version, start + begin[span], start + end[span]], names=spans.names)
 
     edges = fetched.mapInArrow(fetch, piece).groupBy("group").applyInArrow(order_suffixes, spans)
-    return found.filter("group < 0").drop("group").unionByName(edges)
+    return found.filter("group < 0").drop("group", "copies").unionByName(edges)
 
 
 def remove_repeats(

@@ -58,6 +58,17 @@ def test_repeats_go_as_a_plain_search_finds_them(spark):
         assert sum(s.end - s.start for s in row._removed) == gone.sum()
 
 
+def test_a_partly_copied_passage_goes_from_every_place_in_its_document(spark):
+    rnd = random.Random(12)
+    text = lambda size: "".join(rnd.choice("abcdefgh ") for _ in range(size))
+    for size in (50, 64, 90, 300):
+        passage = text(size)
+        texts = [f"C{passage}D", f"A{passage}B" * 3, f"A{passage}B"]
+        kept = suffix_dedup.remove_repeats(spark, documents(spark, texts)).collect()
+        # a string that crosses the edge of the passage is new in the second document and old in the third
+        assert {r.doc_id: bytes(r._kept).decode() for r in kept} == {0: texts[0], 1: "AB" * 3, 2: ""}
+
+
 def test_whole_characters_stay_valid(spark):
     texts = ["é" * 40, "xé" + "é" * 40 + "y"]
     kept = suffix_dedup.remove_repeats(spark, documents(spark, texts), whole_characters=True).collect()
