@@ -150,6 +150,19 @@ def test_near_equal_paragraphs_of_other_documents_are_reported(spark):
     assert found == [(1, 1, 0)]
 
 
+def test_passages_copied_into_longer_paragraphs_are_reported(spark):
+    rnd = random.Random(13)
+    words = lambda n: " ".join(f"w{rnd.randrange(10**6)}" for _ in range(n))
+    signs = lambda n: "".join(chr(rnd.randrange(0x4E00, 0x9F00)) for _ in range(n))
+    passage, chinese, line = words(50), signs(50), signs(80)
+    texts = [f"{words(70)} {passage} {words(90)}", f"short\n{words(85)} {passage} {words(60)}", signs(70) + chinese + signs(40), signs(90) + chinese, line, line]
+    found = paragraph_dedup.repeated_paragraphs(spark, documents(spark, texts)).collect()
+    assert {(r.doc_id, r.paragraph, r.kept_doc_id, r.start is None) for r in found} == {(1, 1, 0, False), (3, 0, 2, False), (5, 0, 4, True)}
+    for row in found:
+        if row.start is not None:
+            assert texts[row.doc_id].split("\n")[row.paragraph][row.start :][: row.n_chars] in texts[row.kept_doc_id]
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark):
     rnd = random.Random(9)
     texts = [" ".join(f"w{rnd.randrange(2000)}" for _ in range(200)) for _ in range(300)]
