@@ -1,15 +1,21 @@
-"""Find licence notices by comparing text with licence templates.
+"""Find licence texts and notices by comparing text with licence templates.
 
 Each line, and each block of lines between blank ones, is normalised to its
 lower-case words. Its similarity to a template is the Dice coefficient of their
 sets of word pairs. A template can only reach the threshold if the two sets are
 of similar size, so sizes rule out most templates before any comparison.
 
+Notices inside longer lines, and texts of several blocks, are found by windows of
+each template's size. A window that reaches the threshold holds most of the
+template's word pairs, so at least one of its longest ones: only texts that have
+such a pair are searched.
+
 Null texts, empty texts and texts without word pairs match nothing.
 """
 
 from __future__ import annotations
 
+import pkgutil
 import re
 
 from pyspark.sql import DataFrame
@@ -18,7 +24,7 @@ from pyspark.sql import types as T
 
 from meridian.llm.batches import map_texts
 
-#: Short notices by which works state their licence, by licence identifier.
+#: Short notices by which works state their licence, and the licence texts, by licence identifier.
 TEMPLATES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
@@ -40,6 +46,9 @@ TEMPLATES = {
     "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."],
 }
 
+for _name in ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "MIT"):
+    TEMPLATES.setdefault(_name, []).append(pkgutil.get_data("meridian.llm", f"license_texts/{_name}.txt").decode())
+
 _WORD = re.compile(r"\w+")
 
 
@@ -54,6 +63,12 @@ class Matcher:
     def __init__(self, templates: dict[str, list[str]], least: float):
         self._least = least
         self._templates = [(name, word_pairs(text)) for name, texts in sorted(templates.items()) for text in texts]
+        self._words = [len(_WORD.findall(text)) for _, texts in sorted(templates.items()) for text in texts]
+        self._rare = {}
+        for t, (_, pairs) in enumerate(self._templates):
+            spare = int(len(pairs) * (2 - 2 * least) / (2 - least)) + 1  # a match lacks fewer pairs than this
+            for pair in sorted(pairs, key=lambda p: (-len(p[0]) - len(p[1]), p))[:spare]:
+                self._rare.setdefault(pair, set()).add(t)
         self._pairs = set().union(*(pairs for _, pairs in self._templates))
         sizes = [len(pairs) for _, pairs in self._templates]
         self._sizes = (min(sizes, default=1) * least / (2 - least), max(sizes, default=0) * (2 - least) / least)
@@ -74,8 +89,44 @@ class Matcher:
                 found = (name, dice)
         return found
 
+    def windows(self, text: str) -> list[tuple[int, int, str, float]]:
+        """(first line, last line, licence, coefficient) of word windows that match, the larger ones first, without overlaps."""
+        words = _WORD.findall(text.lower())
+        pairs = list(zip(words, words[1:]))
+        present, found = set(pairs), []
+        for t in set().union(*(self._rare[p] for p in self._rare.keys() & present)):
+            (name, own), wide = self._templates[t], self._words[t] - 1
+            need = self._least * len(own) / (2 - self._least)
+            if len(own & present) < need:
+                continue
+            at, held, stop, best = [i for i, p in enumerate(pairs) if p in own], {}, 0, None
+            for start in at:
+                while stop < len(at) and at[stop] < start + wide:
+                    held[pairs[at[stop]]] = held.get(pairs[at[stop]], 0) + 1
+                    stop += 1
+                if best and start >= best[2] + wide:
+                    found.append((*best, t))
+                    best = None
+                if len(held) >= need:
+                    best = max(best or (0, 0, 0), (len(held), start - at[stop - 1], start))
+                held[pairs[start]] -= 1
+                if not held[pairs[start]]:
+                    del held[pairs[start]]
+            if best:
+                found.append((*best, t))
+        kept = []
+        for shared, back, start, t in sorted(found, key=lambda f: (-f[0], -f[1], f[2:])):
+            name, own = self._templates[t]
+            dice = 2 * shared / (len(own) + len(set(pairs[start : start - back + 1])))
+            if dice >= self._least and all(start - back + 1 < a or start > b for a, b, *_ in kept):
+                kept.append((start, start - back + 1, name, dice))
+        if not kept:
+            return []
+        line = [i for i, part in enumerate(text.lower().split("\n")) for _ in _WORD.findall(part)]
+        return [(line[a], line[b], name, dice) for a, b, name, dice in kept]
+
     def scan(self, text: str) -> list[tuple[int, int, str, float]]:
-        """(first line, last line, licence, coefficient) of each line that matches, or else of its whole block."""
+        """(first line, last line, licence, coefficient) of each window, line or else whole block that matches."""
         found, block, lines = [], 0, text.split("\n")
         for i, line in enumerate([*lines, ""]):
             if line.strip():
@@ -85,7 +136,8 @@ class Matcher:
                 single = [(block, i - 1, *hit)]
             found += single
             block = i + 1
-        return found
+        wide = self.windows(text)
+        return sorted(wide + [f for f in found if all(f[1] < a or f[0] > b for a, b, *_ in wide)])
 
 
 def scan(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES, least: float = 0.8) -> DataFrame:

@@ -133,6 +133,17 @@ def test_licence_notices_are_found_in_place(spark):
     assert found == {(0, 1, "MIT"), (1, 0, "CC-BY-NC-4.0")}
 
 
+def test_licence_texts_and_notices_inside_longer_text_are_found():
+    matcher = licenses.Matcher(licenses.TEMPLATES, 0.8)
+    for name in ("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "MIT"):
+        text = licenses.TEMPLATES[name][-1].strip()
+        assert [hit[2] for hit in matcher.scan(f"A tool for sums.\n\n{text}\n\nThe end of it.")] == [name]
+    inside = "One more thing to say here, before all else. Licensed under the Apache License, Version 2.0. And then it goes on for long."
+    assert matcher.scan(f"x\n{inside}") == [(1, 1, "Apache-2.0", 1.0)]
+    wrapped = "# Sums of vectors, and more\n# This work is licensed under the GNU General\n# Public License, version 3.\n# Call it with two files and a name"
+    assert matcher.scan(wrapped) == [(1, 2, "GPL-3.0", 1.0)]
+
+
 def test_section_tokens_add_up_and_boundaries_follow_the_larger_share(spark, ranks):
     assert token_counts.attribute(np.array([4, 6, 9]), np.array([3, 8, 9])).tolist() == [0, 1, 1]
     texts = ["one\n\n\ntwo three\n", "no break", "", None]
