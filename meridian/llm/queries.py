@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian.llm import (
-    byte_bpe, fingerprints, licenses, ngram_join, packing, paragraph_dedup, quality_rules, suffix_dedup, token_counts,
-    toxicity,
+    byte_bpe, collocations, fingerprints, licenses, ngram_join, packing, paragraph_dedup, quality_rules, secrets,
+    suffix_dedup, token_alignment, token_counts, toxicity,
 )
 from meridian.session import table
 
@@ -93,3 +93,27 @@ def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they are."""
     return fingerprints.edited_likeness(spark, _read(spark, data_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every secret in the documents by kind and place, those of known forms also counted and digested apart."""
+    docs = _read(spark, data_dir, "documents")
+    found = secrets.find(docs, secrets.fit(secrets.count_samples(docs)))
+    written = "concat_ws(',', transform({}, s -> concat_ws(':', s.kind, s.start, s.end)))"
+    return found.withColumn("known", F.expr("filter(secrets, s -> s.kind != 'random')")).select(
+        "doc_id",
+        *(F.expr(f"CAST(size(filter(known, s -> s.kind = '{kind}')) AS BIGINT)").alias(f"n_{kind}") for kind in secrets.KINDS[:3]),
+        F.sha2(F.expr(written.format("known")), 256).alias("base_sha256"),
+        F.expr(written.format("secrets")).alias("spans"),
+    )
+
+
+def phrase_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of two or three words per language whose words go together most."""
+    return collocations.collocations(spark, _read(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a piece model correspond in every document."""
+    docs = _read(spark, data_dir, "documents")
+    return token_alignment.align(spark, docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
