@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,25 +48,26 @@ _KIND = bytes(BLANK if c in b" \t" else BREAK if c in b".,;:!?\n\v\f\r" else WOR
 _LOWER = bytes(range(256)).lower()
 
 
-def phrase_numbers(columns: list[np.ndarray]) -> np.ndarray:
-    """One number per phrase, equal where all its words are; ``columns`` has the words in order."""
-    numbers = columns[0]
-    for words in columns[1:]:
-        numbers = np.unique(numbers << 32 | words, return_inverse=True)[1]
-    return numbers
+def longer(numbers: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Numbers of phrases that are one word longer, equal where both the phrase and the word are."""
+    return pa.array(numbers << 32 | word).dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
-def totals(columns: list[np.ndarray], counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """(first, total): where each distinct phrase stands first in ``columns``, and its summed count."""
-    _, first, which = np.unique(phrase_numbers(columns), return_index=True, return_inverse=True)
-    return first, np.bincount(which, counts, len(first)).astype(np.int64)
+def totals(numbers: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(place, total) for each distinct number: where it stands, and its summed count."""
+    total = np.bincount(numbers, counts).astype(np.int64)
+    place = np.zeros(len(total), np.int64)
+    place[numbers] = np.arange(len(numbers))
+    found = np.flatnonzero(total)
+    return place[found], total[found]
 
 
-def slice_phrases(texts: list[bytes], longest: int, groups: int) -> Iterator[tuple[int, int, bytes, bytes]]:
-    """(group, size, words, numbers) for the phrases of ``size`` words that go to ``group``.
+def slice_phrases(texts: list[bytes], longest: int, groups: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """(group, words, numbers) for the phrases that go to ``group``.
 
-    ``words`` holds the distinct words, joined by blanks. ``numbers`` packs one
-    array per word of the phrases and at last their counts, one after the other.
+    ``words`` holds the distinct words, a blank after each. ``numbers`` packs how
+    many phrases of each size there are, and then for each size one array per
+    word of its phrases and one of their counts.
     """
     joined = b"\n".join([*texts, b""]).translate(_LOWER)
     data, kind = (np.frombuffer(t, np.uint8) for t in (joined, joined.translate(_KIND)))
@@ -76,44 +78,69 @@ def slice_phrases(texts: list[bytes], longest: int, groups: int) -> Iterator[tup
     piece = np.searchsorted(np.flatnonzero(kind == BREAK), start)
     word, words = numbered(data[kind == WORD], np.cumsum(end - start))
     bounds = np.frombuffer(words.buffers()[1], np.int64)[: len(words) + 1]
-    content = np.frombuffer(words.buffers()[2], np.uint8)
-    hashed = SpanHasher(content)(bounds[:-1], bounds[1:])
-    numbers = word
-    for size in range(1, longest + 1):
+    hashed = SpanHasher(np.frombuffer(words.buffers()[2], np.uint8))(bounds[:-1], bounds[1:])
+    numbers, sizes = word, []
+    for size in range(1, min(longest, len(word)) + 1):
         many = len(word) - size + 1
-        if many <= 0:
-            return
         if size > 1:
-            numbers = np.unique(numbers[:many] << 32 | word[size - 1 :], return_inverse=True)[1]
+            numbers = longer(numbers[:many], word[size - 1 :])
         at = np.flatnonzero(piece[:many] == piece[size - 1 :])
-        _, first, count = np.unique(numbers[at], return_index=True, return_counts=True)
-        columns = [word[at[first] + k] for k in range(size)]
-        key = np.full(len(first), size, np.uint64)
+        place, count = totals(numbers[at]) if len(at) else (at, at)
+        columns = [word[at[place] + k] for k in range(size)]
+        key = np.full(len(place), size, np.uint64)
         for column in columns:
             key = mix(key + hashed[column])
         group = (key % np.uint64(groups)).astype(np.int64)
-        order = np.argsort(group, kind="stable")
-        columns = [c[order] for c in (*columns, count)]
-        present, begin = np.unique(group[order], return_index=True)
-        for number, a, b in zip(present.tolist(), begin, np.append(begin[1:], len(order))):
-            own = [c[a:b] for c in columns]
-            used, local = np.unique(np.concatenate(own[:-1]), return_inverse=True)
-            text = b" ".join(words.take(pa.array(used)).to_pylist())
-            yield number, size, zstandard.ZstdCompressor(level=1).compress(text), pack_numbers(np.append(local, own[-1]))
-
-
-def merge_phrases(words: list[bytes], numbers: list[bytes], size: int) -> tuple[pa.Array, np.ndarray]:
-    """(phrase, total) over all packs of phrases of ``size`` words."""
+        order = np.argsort(group.astype(np.uint16) if groups < 65536 else group, kind="stable")
+        sizes.append([c[order] for c in (group, *columns, count)])
+    # number the words of each group from 0
+    owner = np.concatenate([group for group, *columns, _ in sizes for _ in columns])
+    pair = pa.array(owner * len(words) + np.concatenate([c for _, *columns, _ in sizes for c in columns])).dictionary_encode()
+    used = pair.dictionary.to_numpy()
+    order = np.argsort(used // len(words), kind="stable")
+    present, first = np.unique(used[order] // len(words), return_index=True)
+    local = np.zeros(len(used), np.int64)
+    local[order] = np.arange(len(used)) - np.repeat(first, np.diff(np.append(first, len(used))))
+    local = np.split(local[pair.indices.to_numpy()], np.cumsum([len(g) for g, *columns, _ in sizes for _ in columns])[:-1])
+    blank = pa.scalar(b" ", pa.large_binary())
+    text = pc.binary_join_element_wise(words.take(pa.array(used[order] % len(words))), pa.scalar(b"", pa.large_binary()), blank)
+    ends = np.frombuffer(text.buffers()[1], np.int64)[: len(text) + 1]
+    content = text.buffers()[2].to_pybytes()
+    columns = []
+    for group, *own, count in sizes:
+        cuts = np.searchsorted(group, np.append(present, groups))
+        columns.append(([local.pop(0) for _ in own] + [count], cuts))
+    zipped = zstandard.ZstdCompressor(level=1)
+    for i, (number, a, b) in enumerate(zip(present.tolist(), ends[first], ends[np.append(first[1:], len(used))])):
+        parts = [c[cuts[i] : cuts[i + 1]] for own, cuts in columns for c in own]
+        many = [cuts[i + 1] - cuts[i] for _, cuts in columns] + [0] * (longest - len(columns))
+        yield number, zipped.compress(content[a:b]), pack_numbers(np.concatenate([many, *parts]))
+
+
+def merge_phrases(words: list[bytes], numbers: list[bytes], longest: int) -> Iterator[tuple[int, list[pa.Array], np.ndarray]]:
+    """(size, words of the phrases, totals) over all packs of one group and language."""
     unzip = zstandard.ZstdDecompressor()
-    lists = [unzip.decompress(w) + b" " for w in words]
+    lists = [unzip.decompress(w) for w in words]
     data = np.frombuffer(b"".join(lists), np.uint8)
     end = np.flatnonzero(data == 32)
     word, distinct = numbered(data[data != 32], end - np.arange(len(end)))
     before = np.append(0, np.searchsorted(end, np.cumsum([len(t) for t in lists])))
-    packs = [unpack_numbers(n).reshape(size + 1, -1) for n in numbers]
-    columns = [np.concatenate([word[p[k] + b] for p, b in zip(packs, before)]) for k in range(size)]
-    first, total = totals(columns, np.concatenate([p[size] for p in packs]))
-    return [distinct.take(pa.array(c[first])) for c in columns], total
+    packs = [unpack_numbers(n) for n in numbers]
+    at = [longest] * len(packs)
+    for size in range(1, longest + 1):
+        found = []
+        for i, pack in enumerate(packs):
+            many = int(pack[size - 1])
+            own = pack[at[i] : at[i] + many * (size + 1)].reshape(size + 1, many)
+            found.append(np.vstack([word[own[:-1] + before[i]], own[-1:]]))
+            at[i] += many * (size + 1)
+        *columns, count = np.hstack(found)
+        if len(count):
+            phrase = columns[0]
+            for column in columns[1:]:
+                phrase = longer(phrase, column)
+            place, total = totals(phrase, count)
+            yield size, [distinct.take(pa.array(c[place])) for c in columns], total
 
 
 _COUNTS = T.StructType([
@@ -134,7 +161,7 @@ def phrase_counts(
     )
     groups = int((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES) + 1
     packed = T.StructType([
-        T.StructField("group", T.IntegerType()), T.StructField("lang", T.StringType()), T.StructField("size", T.IntegerType()),
+        T.StructField("group", T.IntegerType()), T.StructField("lang", T.StringType()),
         T.StructField("words", T.BinaryType()), T.StructField("numbers", T.BinaryType()),
     ])
 
@@ -142,27 +169,28 @@ def phrase_counts(
         for batch in batches:
             for part in slices(batch, 1, TEXT_BYTES):
                 for lang in part.column(0).unique():
-                    own = part.column(1).filter(pa.compute.equal(part.column(0), lang)).to_pylist()
+                    own = part.column(1).filter(pc.equal(part.column(0), lang)).to_pylist()
                     rows = list(slice_phrases([t for t in own if t], longest, groups))
                     for start in range(0, len(rows), 1000):
-                        group, size, words, numbers = zip(*rows[start : start + 1000])
+                        group, words, numbers = zip(*rows[start : start + 1000])
                         yield pa.RecordBatch.from_arrays([
                             pa.array(group, pa.int32()), pa.array([lang.as_py()] * len(group), pa.string()),
-                            pa.array(size, pa.int32()), pa.array(words, pa.binary()), pa.array(numbers, pa.binary()),
+                            pa.array(words, pa.binary()), pa.array(numbers, pa.binary()),
                         ], names=packed.names)
 
     def merge(table: pa.Table) -> pa.Table:
-        found = []
-        for own in table.select(["lang", "size"]).group_by(["lang", "size"]).aggregate([]).to_pylist():
-            same = pa.compute.and_(pa.compute.equal(table["lang"], own["lang"]), pa.compute.equal(table["size"], own["size"]))
-            packs = table.filter(same)
-            words, total = merge_phrases(packs["words"].to_pylist(), packs["numbers"].to_pylist(), own["size"])
-            often = np.flatnonzero(total >= least)
-            phrases = pa.compute.binary_join_element_wise(*(w.take(pa.array(often)) for w in words), pa.scalar(b" ", pa.large_binary()))
-            size, phrase, n = np.full(len(often), own["size"]), phrases.cast(pa.large_string()).to_pylist(), total[often]
-            if own["size"] == 1:
-                size, phrase, n = np.append(size, 0), [*phrase, ""], np.append(n, total.sum())
-            found.append(pa.table([[own["lang"]] * len(n), pa.array(size, pa.int32()), pa.array(phrase, pa.string()), n], names=_COUNTS.names))
+        found, blank = [], pa.scalar(b" ", pa.large_binary())
+        for lang in table["lang"].unique():
+            packs = table.filter(pc.equal(table["lang"], lang))
+            for size, words, total in merge_phrases(packs["words"].to_pylist(), packs["numbers"].to_pylist(), longest):
+                often = np.flatnonzero(total >= least)
+                phrase = pc.binary_join_element_wise(*(w.take(pa.array(often)) for w in words), blank).cast(pa.large_string()).to_pylist()
+                sizes, n = [size] * len(often), total[often]
+                if size == 1:
+                    sizes, phrase, n = [*sizes, 0], [*phrase, ""], np.append(n, total.sum())
+                found.append(pa.table([
+                    pa.array([lang.as_py()] * len(n), pa.string()), pa.array(sizes, pa.int32()), pa.array(phrase, pa.string()), pa.array(n)
+                ], names=_COUNTS.names))
         return pa.concat_tables(found)
 
     return texts.mapInArrow(cut, packed).groupBy("group").applyInArrow(merge, _COUNTS)

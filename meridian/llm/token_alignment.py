@@ -30,7 +30,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,7 +41,7 @@ from meridian.llm.packs import numbered, pack_numbers, unpack_numbers
 from meridian.llm.units import SPLIT_PATTERN
 
 #: Text that one slice aligns, and how many units one call encodes.
-TEXT_BYTES, UNITS = 8 << 20, 500
+TEXT_BYTES, UNITS = 3 << 20, 500
 
 #: First bytes of the characters that may be white space beyond the blank and ASCII controls.
 _WIDE_BLANKS = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -181,7 +181,7 @@ def written_groups(ids: list[np.ndarray], passed: list[np.ndarray]) -> tuple[byt
         place = np.arange(len(ids[side])) + np.repeat(other, np.diff(own, prepend=0))
         token[place] = ids[side]
         mark[place[own - 1]] = side + 1
-    text = pa.compute.binary_join_element_wise(
+    text = pc.binary_join_element_wise(
         pa.array(token).cast(pa.large_string()), pa.DictionaryArray.from_arrays(pa.array(mark), [",", "|", ";"]).cast(pa.large_string()),
         pa.scalar("", pa.large_string()),
     )
