@@ -178,3 +178,55 @@ def kmeans(points: DataFrame, model: Model, iterations: int, dim: int, col: str
     finally:
         cached.unpersist()
     return model
+
+
+def with_sizes(points: DataFrame, model: Model, dim: int, col: str = "features") -> Model:
+    """``model`` with the number of points nearest to each centroid, 0 for those without."""
+    sizes = {r["cluster_id"]: r["n"] for r in cluster_stats(points, model, dim, col).collect()} if model.k else {}
+    return Model(model.ids, model.centroids, [int(sizes.get(i, 0)) for i in model.ids], model.cost)
+
+
+def kmeans_each(points: DataFrame, models: list[Model], iterations: int, dim: int, col: str = "features") -> list[Model]:
+    """K-means from several starting models at once; each result's ``cost`` is that of its own centroids.
+
+    Every step labels the points under all models in one pass, so the points
+    are read once a step and not once a model.
+    """
+    cached = spread(points.select(col)).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def step(models: list[Model]) -> list[dict]:
+        arrays = [_arrays(m) if m.k else None for m in models]
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = [np.zeros((m.k, dim + 2)) for m in models]  # coordinate sums, size, cost
+            for batch in batches:
+                vectors = _vectors(batch.column(0), dim)
+                for total, own in zip(totals, arrays):
+                    if own is not None:
+                        at, squared = nearest(vectors, own[1])
+                        for i, weights in enumerate([*vectors.T, None, squared]):
+                            total[:, i] += np.bincount(at, weights, len(total))
+            rows = [(m, int(c), t[c]) for m, t in enumerate(totals) for c in np.flatnonzero(t[:, dim])]
+            names = ["model", "cluster", "total"]
+            kinds = [pa.int32(), pa.int32(), pa.list_(pa.float64())]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 3, kinds)], names=names)
+
+        partial = cached.mapInArrow(add_up, "model int, cluster int, total array<double>")
+        merged = partial.groupBy("model", "cluster").agg(F.array(*[F.sum(F.col("total")[i]) for i in range(dim + 2)]).alias("total"))
+        found = [{} for _ in models]
+        for row in merged.collect():  # one row per centroid
+            found[row["model"]][row["cluster"]] = row["total"]
+        return found
+
+    def moved(found: dict) -> Model:
+        rows = [found[c] for c in sorted(found)]
+        return Model(list(range(len(rows))), [[s / r[dim] for s in r[:dim]] for r in rows], [int(r[dim]) for r in rows])
+
+    try:
+        for _ in range(iterations):
+            models = [moved(found) for found in step(models)]
+        for model, found in zip(models, step(models)):
+            model.cost = float(sum(r[dim + 1] for r in found.values()))
+    finally:
+        cached.unpersist()
+    return models

@@ -69,53 +69,33 @@ def dangling_mass(ranks: DataFrame, dangling: DataFrame) -> DataFrame:
     )
 
 
-def unknown_targets(adjacency: DataFrame) -> DataFrame:
-    """Links whose target begins no list: ``src, dst, n`` with n the repeats in src's list."""
-    edges = to_edges(adjacency).select("src", "dst")
-    nodes = adjacency.select(F.col("node").alias("dst"))
-    return (
-        edges.join(nodes, "dst", "left_anti")
-        .groupBy("src", "dst")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+def linked_pairs(adjacency: DataFrame) -> DataFrame:
+    """``src, dst, w``: every linked pair once, with its repeats in the list of ``src``.
 
+    Merge first, then look targets up: a grouping by target right after such a
+    join would keep Spark from splitting the join at a hub.
+    """
+    return to_edges(adjacency).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
 
-def known_adjacency(adjacency: DataFrame) -> DataFrame:
-    """Drop list entries whose target is not a node, keeping order and repeats.
 
-    Lists are exploded, filtered with a semi-join against the nodes and put
-    back together by ``(node, pos)``; nodes whose every target was unknown end
-    up dangling, with an empty list.
-    """
-    edges = to_edges(adjacency).select("src", "pos", "dst")
+def unknown_targets(adjacency: DataFrame) -> DataFrame:
+    """Links whose target begins no list: ``src, dst, n`` with n the repeats in src's list."""
     nodes = adjacency.select(F.col("node").alias("dst"))
-    kept = (
-        edges.join(nodes, "dst", "left_semi")
-        .groupBy("src")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "dst"))).alias("kept"))
-    )
-    return (
-        adjacency.select("node")
-        .join(kept.withColumnRenamed("src", "node"), "node", "left")
-        .select("node", F.coalesce(F.col("kept.dst"), F.array().cast("array<bigint>")).alias("out_links"))
-    )
+    return linked_pairs(adjacency).join(nodes, "dst", "left_anti").select("src", "dst", F.col("w").alias("n"))
 
 
-def known_links(adjacency: DataFrame) -> DataFrame:
-    """``src, dst`` for every list entry whose target is a node (repeats kept)."""
-    edges = to_edges(adjacency).select("src", "dst")
+def known_pairs(adjacency: DataFrame) -> DataFrame:
+    """``src, dst, w``: the linked pairs whose target is a node."""
     nodes = adjacency.select(F.col("node").alias("dst"))
-    return edges.join(nodes, "dst", "left_semi")
+    return linked_pairs(adjacency).join(nodes, "dst", "left_semi").select("src", "dst", "w")
 
 
-def degrees(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def degrees(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """``node, out_degree, distinct_out, in_degree`` for every node.
 
-    ``links`` are ``src, dst`` pairs between nodes; repeats count in the
-    degrees and once in ``distinct_out``. The pairs are counted first, so the
-    later aggregations work on distinct pairs only.
+    ``pairs`` are ``src, dst, w`` between nodes, as ``known_pairs`` gives them;
+    repeats count in the degrees and once in ``distinct_out``.
     """
-    pairs = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
     out = pairs.groupBy(F.col("src").alias("node")).agg(
         F.sum("w").alias("out_degree"), F.count(F.lit(1)).alias("distinct_out")
     )

@@ -9,6 +9,7 @@ the job on the ``adjacency_lines`` table of a data folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -21,6 +22,7 @@ from meridian.operators import graph as g
 from meridian.operators.pagerank import pagerank, pagerank_converged, resume_pagerank
 from meridian.operators.ranking import sort_ranks, top_ranks
 from meridian.sources.adjacency import parse_adjacency
+from meridian.sources.lines import line_offsets, number_lines, scan_lines
 from meridian.sources.reports import rank_report_lines, write_rank_report
 
 DAMPING = 0.85
@@ -32,7 +34,7 @@ class TextGraph:
     parsed: DataFrame  # file_name, line_no, node, out_links, valid, error
     latest: DataFrame  # node, out_links, file_name, line_no
     nodes: DataFrame  # node
-    links: DataFrame  # src, dst (known targets only, repeats kept)
+    links: DataFrame  # src, dst, w: linked pairs with their repeats (known targets only)
 
 
 def text_graph(lines: DataFrame) -> TextGraph:
@@ -40,7 +42,7 @@ def text_graph(lines: DataFrame) -> TextGraph:
     parsed = parse_adjacency(lines)
     latest = g.latest_adjacency(parsed)
     adjacency = latest.select("node", "out_links")
-    return TextGraph(parsed, latest, adjacency.select("node"), g.known_links(adjacency))
+    return TextGraph(parsed, latest, adjacency.select("node"), g.known_pairs(adjacency))
 
 
 def adjacency_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +86,7 @@ def _profile_row(lines: DataFrame, tg: TextGraph) -> tuple:
         F.sum(F.col("known").isNotNull().cast("bigint")).alias("links"),
         F.sum((F.col("known").isNotNull() & (F.col("src") == F.col("dst"))).cast("bigint")).alias("self_loops"),
     ).first()
-    distinct_links = tg.links.select("src", "dst").distinct().count()
+    distinct_links = tg.links.count()
     dangling = tg.nodes.join(tg.links.select(F.col("src").alias("node")), "node", "left_anti").count()
     no_in = tg.nodes.join(tg.links.select(F.col("dst").alias("node")), "node", "left_anti").count()
     return (
@@ -109,7 +111,7 @@ def text_pagerank(lines: DataFrame, iterations: int = ITERATIONS, damping: float
 
 
 def pagerank_report_job(lines: DataFrame, output_dir: str, iterations: int = ITERATIONS, damping: float = DAMPING,
-                        k: int = 10, ties: str = "asc") -> DataFrame:
+                        k: int = 10, ties: str = "asc", numbered: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Rank the text graph and write the top-k report.
 
     Writes ``<output_dir>/quarantine/invalid_lines`` (lines that do not parse,
@@ -120,15 +122,16 @@ def pagerank_report_job(lines: DataFrame, output_dir: str, iterations: int = ITE
 
     The text is tokenised once: the parsed lines and the winning lists are
     kept (memory and disk) while the quarantine tables and the graph are
-    built from them, then released.
+    built from them, then released. ``numbered`` may put line numbers on the
+    invalid lines if ``line_no`` holds only their order.
     """
     spark = lines.sparkSession
     tg = text_graph(lines)
     kept = [tg.parsed.persist(StorageLevel.MEMORY_AND_DISK), tg.latest.persist(StorageLevel.MEMORY_AND_DISK)]
     try:
-        tg.parsed.where(~F.col("valid")).select("file_name", "line_no", "error").write.parquet(
-            session.join(output_dir, "quarantine", "invalid_lines")
-        )
+        invalid = tg.parsed.where(~F.col("valid")).select("file_name", "line_no", "error")
+        invalid = numbered(invalid) if numbered else invalid
+        invalid.write.parquet(session.join(output_dir, "quarantine", "invalid_lines"))
         g.unknown_targets(tg.latest.select("node", "out_links")).write.parquet(
             session.join(output_dir, "quarantine", "unknown_links")
         )
@@ -143,6 +146,27 @@ def pagerank_report_job(lines: DataFrame, output_dir: str, iterations: int = ITE
     return top.select("position", "node", "rank")
 
 
+def rank_text_files(spark: SparkSession, input_paths: str | list[str], output_dir: str, iterations: int = ITERATIONS,
+                    damping: float = DAMPING, k: int = 10, ties: str = "asc") -> DataFrame:
+    """Rank the pages of graph text files and write the top-k report to ``<output_dir>/report``.
+
+    ``input_paths`` names files or folders of ``node target target ...`` lines;
+    of a node's lines the last one wins, in order of path and place. The text
+    is read where it lies: only invalid lines, if any, get line numbers. See
+    ``pagerank_report_job`` for the other outputs and the result.
+    """
+    scanned = scan_lines(spark, input_paths)
+
+    def numbered(invalid: DataFrame) -> DataFrame:
+        placed = invalid.select(F.col("file_name").alias("file_path"), "file_name", F.col("line_no").alias("place"), "error")
+        if placed.isEmpty():
+            return placed.select("file_name", F.lit(0).cast("bigint").alias("line_no"), "error")
+        return number_lines(placed, line_offsets(scanned)).select("file_name", "line_no", "error")
+
+    lines = scanned.select(F.col("file_path").alias("file_name"), F.col("place").alias("line_no"), F.col("value").alias("line"))
+    return pagerank_report_job(lines, output_dir, iterations, damping, k, ties, numbered)
+
+
 # Jobs on a data folder's adjacency_lines table -------------------------------------------
 
 

@@ -154,6 +154,14 @@ def kmeans_cost_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "step INT, k INT, cost DOUBLE")
 
 
+def kmeans_choose_k_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters left and cost after 5 steps from the first k centroids of the starting model, for every k."""
+    start = starting_model(_read(spark, data_dir, "centroid_files"))
+    starts = [km.Model(start.ids[:k], start.centroids[:k]) for k in range(1, start.k + 1)]
+    models = km.kmeans_each(valid_points(spark, data_dir), starts, ITERATIONS, DIM)
+    return spark.createDataFrame([(k, m.k, m.cost) for k, m in enumerate(models, 1)], "k INT, clusters INT, cost DOUBLE")
+
+
 def kmeans_random_init_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means from 10 centroids drawn uniformly from [0, 10)^20, seed 0."""
     start = gen.random_centroids(gen.range_ids(spark, 10, "cluster_id"), DIM, 10.0, 0)
@@ -346,7 +354,8 @@ def kmeans_resume_job(vector_lines: DataFrame, model_lines: DataFrame, folder: s
     else:
         done, model = latest[0] + 1, starting_model(model_lines, dim, latest[1])
     save = save_model_step(folder, spark)
-    model = km.kmeans(points, model, max(iterations - done, 0), dim, on_step=lambda i, m: save(i + done, m))
+    left = max(iterations - done, 0)
+    model = km.kmeans(points, model, left, dim, on_step=lambda i, m: save(i + done, m)) if left else km.with_sizes(points, model, dim)
     final = _model_df(spark, model)
     vio.write_model(final, session.join(folder, "out", "kmeans_out"))
     return final

@@ -15,10 +15,11 @@ when its runtime size is under the broadcast threshold.
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meridian import session
@@ -40,14 +41,12 @@ def clean_links(links: DataFrame) -> DataFrame:
 class WebGraph:
     pages: DataFrame  # the page table
     nodes: DataFrame  # node
-    links: DataFrame  # src, dst: one row per kept link
+    links: DataFrame  # src, dst, w: linked pages with the number of links between them
 
 
 def web_graph(pages: DataFrame, feed: DataFrame) -> WebGraph:
     """Nodes are all pages; links are deduplicated, resolved links between pages."""
-    nodes = pages.select(F.col("node_id").alias("node"))
-    links = clean_links(feed.select("link_id", "src", "dst")).where(F.col("dst").isNotNull())
-    return WebGraph(pages, nodes, from_pages(links_to_pages(links, pages), pages).select("src", "dst"))
+    return WebGraph(pages, pages.select(F.col("node_id").alias("node")), page_links(pages, feed))
 
 
 def from_pages(links: DataFrame, pages: DataFrame) -> DataFrame:
@@ -70,6 +69,11 @@ def weighted_links(feed: DataFrame) -> DataFrame:
     return links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
 
 
+def page_links(pages: DataFrame, feed: DataFrame) -> DataFrame:
+    """``src, dst, w``: the weighted links whose two ends are pages."""
+    return links_to_pages(from_pages(weighted_links(feed), pages), pages)
+
+
 def read_web(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return (
         spark.read.parquet(session.table(data_dir, "web_nodes")),
@@ -81,8 +85,7 @@ def web_ranks(pages: DataFrame, feed: DataFrame, iterations: int = ITERATIONS, d
               state_dir: str | None = None) -> DataFrame:
     """``node_id, rank`` of every page."""
     nodes = pages.select(F.col("node_id").alias("node"))
-    links = links_to_pages(from_pages(weighted_links(feed), pages), pages)
-    ranks = pagerank(nodes, links, iterations, damping, state_dir, validate=False)
+    ranks = pagerank(nodes, page_links(pages, feed), iterations, damping, state_dir, validate=False)
     return ranks.select(F.col("node").alias("node_id"), "rank")
 
 
@@ -123,7 +126,9 @@ def page_in_links(pages: DataFrame, feed: DataFrame) -> DataFrame:
 
 def adjacency_from_links(wg: WebGraph) -> DataFrame:
     """``node_id, out_links``: each page's targets sorted ascending, repeats kept."""
-    lists = wg.links.groupBy(F.col("src").alias("node_id")).agg(F.sort_array(F.collect_list("dst")).alias("out_links"))
+    lists = wg.links.groupBy(F.col("src").alias("node_id")).agg(
+        F.sort_array(F.flatten(F.collect_list(F.array_repeat("dst", F.col("w").cast("int"))))).alias("out_links")
+    )
     return wg.nodes.select(F.col("node").alias("node_id")).join(lists, "node_id", "left").select(
         "node_id", F.coalesce("out_links", F.array().cast("array<bigint>")).alias("out_links")
     )
@@ -148,9 +153,9 @@ def web_graph_profile(pages: DataFrame, feed: DataFrame) -> DataFrame:
         ).first()
         distinct_links = links.count()
         kept = wg.links.agg(
-            F.count(F.lit(1)).alias("kept"), F.sum((F.col("src") == F.col("dst")).cast("bigint")).alias("self_loops")
+            F.sum("w").alias("kept"), F.sum(F.when(F.col("src") == F.col("dst"), F.col("w")).otherwise(F.lit(0))).alias("self_loops")
         ).first()
-        distinct_pairs = wg.links.distinct().count()
+        distinct_pairs = wg.links.count()
         dangling = wg.nodes.join(wg.links.select(F.col("src").alias("node")), "node", "left_anti").count()
         no_in = wg.nodes.join(wg.links.select(F.col("dst").alias("node")), "node", "left_anti").count()
     finally:
@@ -234,6 +239,76 @@ def top_linked_pages(feed: DataFrame, k: int = 20) -> DataFrame:
     return per_page.orderBy(F.desc("approx_in_links"), F.asc("node_id")).limit(k)
 
 
+def address(url: str = "url") -> Column:
+    """A url with the ASCII letters of its scheme and host in lower case; the path keeps its case."""
+    host = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+    return F.concat(F.translate(host, string.ascii_uppercase, string.ascii_lowercase), F.expr(f"substring({url}, length(regexp_extract({url}, r'(?s)^(.*?://[^/?#]*)', 1)) + 1)"))
+
+
+def merged_page_ranks(pages: DataFrame, feed: DataFrame, folder: str, iterations: int = ITERATIONS,
+                      damping: float = DAMPING) -> DataFrame:
+    """``node_id, ids, rank``: pages of one address ranked as one, under the lowest of their ids.
+
+    Links are redirected to the merged pages; those that become parallel or
+    self-loops still count. Pages without a url stay alone. Merged pages and
+    redirected links are stored before they are joined, so that Spark can split
+    an address or a target that a large share of the rows has.
+    """
+    spark = pages.sparkSession
+    # a page without a url is its own group, so that null urls never meet in one task
+    keyed = pages.select("node_id", address().alias("address"), F.when(F.col("url").isNull(), F.col("node_id")).alias("alone"))
+    merged = keyed.groupBy("address", "alone").agg(F.min("node_id").alias("page"), F.count(F.lit(1)).alias("ids"))
+    merged.write.parquet(session.join(folder, "merged"))
+    merged = spark.read.schema(merged.schema).parquet(session.join(folder, "merged"))
+    shared = merged.where("ids > 1").select("address", "page")
+    # only ids that aren't their page's lowest need a new name
+    moved = keyed.join(shared, "address").where("node_id != page").select("node_id", "page")
+    moved.write.parquet(session.join(folder, "moved"))
+    moved = spark.read.schema(moved.schema).parquet(session.join(folder, "moved"))
+    links = page_links(pages, feed)
+    for end in ("src", "dst"):
+        links = links.join(moved.select(F.col("node_id").alias(end), F.col("page").alias(f"{end}_page")), end, "left")
+    ends = [F.coalesce(f"{end}_page", end).alias(end) for end in ("src", "dst")]
+    links = links.select(*ends, "w").groupBy("src", "dst").agg(F.sum("w").alias("w"))
+    ranks = pagerank(merged.select(F.col("page").alias("node")), links, iterations, damping, session.join(folder, "state"), validate=False)
+    return merged.join(ranks, merged.page == ranks.node).select(F.col("page").alias("node_id"), "ids", "rank")
+
+
+def anchor_index(pages: DataFrame, feed: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``phrase, node_id, links, rank``: for each link text the pages it leads to.
+
+    A phrase is the anchor text in lower case, with each run of white space as
+    one blank and none at the ends. Links without one give no entry. Links are
+    counted per phrase and page before ranks (``node_id, rank``) are looked up.
+    """
+    phrase = F.lower(F.trim(F.regexp_replace("anchor_text", r"[ \t\r\n]+", " ")))
+    links = clean_links(feed.select("link_id", "src", "dst", "anchor_text")).withColumn("phrase", phrase)
+    links = from_pages(links.where(F.col("dst").isNotNull() & (F.col("phrase") != "")), pages)
+    counts = links.groupBy("phrase", F.col("dst").alias("node_id")).agg(F.count(F.lit(1)).alias("links"))
+    return counts.join(ranks.select("node_id", "rank"), "node_id").select("phrase", "node_id", "links", "rank")
+
+
+def write_anchor_index(index: DataFrame, path: str) -> None:
+    """Write the index in order of phrase, best page first, so that a search reads only the files that hold its phrase."""
+    index.repartitionByRange("phrase", "node_id").sortWithinPartitions("phrase", F.desc("rank"), "node_id").write.parquet(path)
+
+
+def rank_change(pages: DataFrame, feed: DataFrame, since: str, folder: str) -> DataFrame:
+    """``node_id, rank_before, rank_after, growth``: page ranks without and with what the crawl found from ``since`` on.
+
+    ``since`` is a UTC timestamp. ``growth`` compares a page's rank relative to
+    the average page of its graph, and is null for pages that are new.
+    """
+    spark = pages.sparkSession
+    start = F.to_timestamp(F.lit(f"{since}+00:00"))
+    known = pages.where(F.col("first_seen") < start)
+    before = web_ranks(known, feed.where(F.col("crawled_at") < start), state_dir=session.join(folder, "before"))
+    after = web_ranks(pages, feed, state_dir=session.join(folder, "after"))
+    grown = F.lit(float(pages.count())) / F.lit(float(max(known.count(), 1)))
+    both = after.withColumnRenamed("rank", "rank_after").join(before.withColumnRenamed("rank", "rank_before"), "node_id", "left")
+    return both.select("node_id", "rank_before", "rank_after", (F.col("rank_after") / F.col("rank_before") * grown).alias("growth"))
+
+
 # Jobs on a data folder's web_nodes and web_links tables -----------------------------------
 
 
@@ -314,3 +389,25 @@ def approx_top_linked_pages_query(spark: SparkSession, data_dir: str) -> DataFra
 def approx_linking_hosts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct linking hosts per host."""
     return linking_hosts(web_graph(*read_web(spark, data_dir)))
+
+
+def top_ranks_ties_desc_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-ranked pages, the higher id first on ties."""
+    return top_ranks(saved_web_ranks(spark, data_dir), 10, "desc", id_col="node_id").select("position", "node_id", "rank")
+
+
+def merged_page_ranks_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranks of the crawled pages with copies under one address merged."""
+    return merged_page_ranks(*read_web(spark, data_dir), session.run_folder(spark, "merged_page_ranks"))
+
+
+def anchor_index_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search index of the crawl's link texts, written as a table."""
+    path = session.join(session.run_folder(spark, "anchor_index"), "index")
+    write_anchor_index(anchor_index(*read_web(spark, data_dir), saved_web_ranks(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
+def web_rank_change_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How page ranks changed with the last month of the crawl."""
+    return rank_change(*read_web(spark, data_dir), "2026-03-01 00:00:00", session.run_folder(spark, "web_rank_change"))

@@ -70,3 +70,10 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its _SUCCESS marker exists)."""
     return exists(spark, join(path, "_SUCCESS"))
+
+
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Rename whatever stands at ``path`` to ``<path>.replaced-<id>``, so that the path is free and nothing is lost."""
+    p, fs = _hadoop_path(spark, path)
+    if fs.exists(p) and not fs.rename(p, p.suffix(f".replaced-{uuid.uuid4().hex[:8]}")):
+        raise OSError(f"cannot rename {path}")

@@ -1,4 +1,4 @@
-"""The text top-k rank report and the model/mean text formats.
+"""The text top-k rank report.
 
 Report: a header line, then one ``<id> : <rank>`` line per position, every
 line ending in a tab; ranks use Java's double form (``0.0026895249``,
@@ -7,10 +7,10 @@ line ending in a tab; ranks use Java's double form (``0.0026895249``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meridian.sources.lines import write_lines
+from meridian.sources.lines import read_lines, write_lines
 
 # The report's header line; the count is the report's k.
 REPORT_HEADER = "Top {k} URLs with Highest Page Rank values. \t"
@@ -38,3 +38,11 @@ def rank_report_lines(top: DataFrame, k: int, id_col: str = "node") -> DataFrame
 def write_rank_report(report_lines: DataFrame, path: str) -> None:
     """Write report lines as one text file in position order (k + 1 rows)."""
     write_lines(report_lines, "line", path, ["position"])
+
+
+def read_rank_report(spark: SparkSession, path: str) -> DataFrame:
+    """``position, node, rank`` of a written report; its header gives no row."""
+    field = lambda i: F.regexp_extract("value", r"^(-?[0-9]+) : (\S+)\t$", i)
+    return read_lines(spark, path).where("line_no > 1").select(
+        (F.col("line_no") - 1).cast("int").alias("position"), field(1).cast("bigint").alias("node"), field(2).cast("double").alias("rank")
+    )

@@ -9,7 +9,7 @@ from meridian.operators.ranking import sort_ranks, top_ranks
 from meridian.plans.adjacency_text import graph_profile, pagerank_report_job, text_graph, text_pagerank
 from meridian.sources.adjacency import parse_adjacency
 
-# The 11-node sample graph of the original project and its published top ranks
+# A graph of 11 nodes and its known ranks
 # (10 steps, damping 0.85).
 GOLDEN_LINES = ["0", "1 2", "2 1", "3 0 1", "4 1 3 5", "5 1 4", "6 1 4", "7 1 4", "8 1 4", "9 4", "10 4"]
 GOLDEN_RANKS = {
