@@ -39,6 +39,7 @@ def map_texts(
     result: T.StructType,
     id_col: str = "doc_id",
     text_col: str = "text",
+    limit: int = SLICE_BYTES,
 ) -> DataFrame:
     """One row per document: its id and the ``result`` columns computed from its UTF-8 text.
 
@@ -52,7 +53,7 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute, out = make(), None
         for batch in batches:
-            for part in slices(batch, 1):
+            for part in slices(batch, 1, limit):
                 columns = compute(part.column(1).to_pylist())
                 out = out or _arrow_schema(schema)
                 arrays = [part.column(0).cast(out.field(0).type)]

@@ -25,6 +25,9 @@ from meridian.llm.units import TextEncoder, read_ranks
 
 NONE = np.int32(2**31 - 1)
 
+#: Text encoded at once.
+TEXT_BYTES = 1 << 20
+
 #: Cells per matrix, and the longest word laid out in one. Longer runs are merged
 #: from a heap, since a matrix costs the square of the length.
 CELLS, LONGEST = 400_000, 2_048
@@ -86,6 +89,10 @@ class ByteBpe:
         self._pairs = PairTable(table[:, 0].copy(), table[:, 1].astype(np.int32))
         self._byte_pairs = self._pairs(np.repeat(self._bytes, 256), np.tile(self._bytes, 256))
 
+    def content(self, ids: list[int]) -> bytes:
+        """The bytes that token ids stand for."""
+        return b"".join(map(self.tokens.__getitem__, ids))
+
     def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(ids, start, length): ids after all merges, and where in them those of each word stand."""
         size = np.array([len(w) for w in words], np.int64)
@@ -180,19 +187,27 @@ def _rules(lines: bytes) -> tuple[ByteBpe, TextEncoder]:
     return rules, TextEncoder(rules.merge)
 
 
-def encode(docs: DataFrame, vocabulary: bytes) -> DataFrame:
-    """doc_id and token_ids (array of int) per document; ``vocabulary`` is the content of a rank file."""
+def encode(docs: DataFrame, vocabulary: bytes, with_content: bool = False) -> DataFrame:
+    """doc_id and token_ids (array of int) per document; ``vocabulary`` is the content of a rank file.
+
+    ``with_content`` adds ``content``, the bytes that the ids decode to, at no
+    further pass over the texts.
+    """
+    fields = [T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("content", T.BinaryType())]
 
     def make():
-        encoder = _rules(vocabulary)[1]
+        rules, encoder = _rules(vocabulary)
 
         def ids(texts):
             found, ends = encoder([t or b"" for t in texts])
-            return [pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), found)]
+            columns = [pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), found)]
+            if with_content:
+                columns.append([rules.content(own.tolist()) for own in np.split(found, ends[:-1])])
+            return columns
 
         return ids
 
-    return map_texts(docs, make, T.StructType([T.StructField("token_ids", T.ArrayType(T.IntegerType()))]))
+    return map_texts(docs, make, T.StructType(fields if with_content else fields[:1]), limit=TEXT_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
@@ -201,11 +216,11 @@ def decode(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
     schema = T.StructType([*read.schema, T.StructField("content", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _rules(vocabulary)[0].tokens
+        rules = _rules(vocabulary)[0]
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                content = [b"".join(map(tokens.__getitem__, ids)) for ids in _lists(part.column(1))]
+                content = [rules.content(ids) for ids in _lists(part.column(1))]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array(content, pa.binary())], names=schema.names
                 )

@@ -17,7 +17,8 @@ Large clusters are split by size of set into blocks, and pairs of blocks are
 compared in separate tasks. They come about when many different documents share a
 passage; there, points are only compared if their sets share a signature. Null
 texts, empty texts and texts without words have an empty set and link with
-nothing.
+nothing. Ids may be null or repeated: rows then link by their texts all the same,
+rows with one id are one node, and a group of null ids only has a null component.
 """
 
 from __future__ import annotations
@@ -299,7 +300,9 @@ def links_by_signature(sets: list[np.ndarray], side: np.ndarray, percent: int) -
 def join(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, words: int = 5) -> DataFrame:
     """Per document: doc_id, n_shingles and component_id, the smallest id that links lead to (or its own)."""
     folder = session.run_folder(spark, "ngram_join")
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    # ids may be null or repeated; with a hash of its text, a row is found again
+    key = F.struct(F.col(id_col).alias("doc_id"), F.xxhash64(F.col(text_col)).alias("version"))
+    docs = docs.select(key.alias("doc"), F.col(text_col).alias("text"))
     measured = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType())])
 
     def measure():
@@ -309,10 +312,11 @@ def join(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col:
 
         return run
 
-    sets = stored(spark, map_texts(docs, measure, measured), folder, "sets")
+    sets = map_texts(docs, measure, measured, "doc").select("doc.*", "n_shingles", "set_id")
+    sets = stored(spark, sets, folder, "sets")
     pairs = stored(spark, candidates(spark, docs, words, lambda sets: [signatures(s, percent) for s in sets]), folder, "candidates")
     clusters = components(spark, pairs, "a", "b")
-    similar = stored(spark, verified(docs, sets, clusters, percent, words), folder, "links")
+    similar = stored(spark, verified(docs.select("doc.*", "text"), sets, clusters, percent, words), folder, "links")
     roots = components(spark, similar, "a", "b")
     own = F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id"))
     rooted = sets.join(roots, sets.set_id == roots.node, "left").select("doc_id", "n_shingles", own.alias("root"))
@@ -323,17 +327,18 @@ def join(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col:
 def verified(docs: DataFrame, sets: DataFrame, clusters: DataFrame, percent: int, words: int) -> DataFrame:
     """(a, b): ids of similar sets, enough to connect all that are connected within each cluster.
 
-    ``docs``: doc_id, text; ``sets``: doc_id, set_id, n_shingles; ``clusters``: node (a set's id), root.
+    ``docs``: text and columns that name its row; ``sets``: the same columns, set_id, n_shingles; ``clusters``: node (a set's id), root.
     """
     spark = docs.sparkSession
-    member = sets.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
-    member = member.join(clusters, member.set_id == clusters.node).select("set_id", "doc_id", "size", F.col("root").alias("cluster"))
+    key = [c for c in docs.columns if c != "text"]
+    member = sets.groupBy("set_id").agg(F.min(F.struct(*key)).alias("doc"), F.max("n_shingles").alias("size"))
+    member = member.join(clusters, member.set_id == clusters.node).select("set_id", "doc", "size", F.col("root").alias("cluster"))
     # each class of sizes has its stretch among the cluster's n-grams, over which a hash spreads its sets
     member = member.withColumn("class", F.floor(50 * F.log("size")))
     total = member.groupBy("cluster", "class").agg(F.sum("size").alias("total"))
     total = total.withColumn("end", F.sum("total").over(Window.partitionBy("cluster").orderBy("class")))
     place = F.col("end") - F.col("total") * (F.pmod(F.xxhash64("set_id"), F.lit(2**20)) + 1) / 2**20
-    member = member.join(total, ["cluster", "class"]).select("set_id", "doc_id", "size", "cluster", F.floor(place / BLOCK).alias("block"))
+    member = member.join(total, ["cluster", "class"]).select("set_id", "doc", "size", "cluster", F.floor(place / BLOCK).alias("block"))
     member = stored(spark, member, session.run_folder(spark, "verify"), "members")
     tasks = 64 + 4 * (member.agg(F.sum("size")).first()[0] or 0) // BLOCK
     span = member.groupBy("cluster", "block").agg(F.min("size").alias("low"), F.max("size").alias("high"))
@@ -344,7 +349,8 @@ def verified(docs: DataFrame, sets: DataFrame, clusters: DataFrame, percent: int
     task = F.when(F.col("first") + F.col("second") == 0, F.pmod("cluster", F.lit(tasks))).otherwise(F.col("cluster"))
     # the tasks of a set are settled before its text is fetched, so that texts are not shuffled for it
     dealt = member.drop("size").join(both, ["cluster", "block"]).withColumn("task", task)
-    dealt = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(dealt, "doc_id").drop("doc_id")
+    same = [docs[c].eqNullSafe(dealt["doc"][c]) for c in key]
+    dealt = docs.join(dealt, same).select(F.col("text").cast("binary").alias("text"), *(c for c in dealt.columns if c != "doc"))
 
     def compare(table: pa.Table) -> pa.Table:
         order = np.argsort(table.column("cluster").to_numpy(), kind="stable")

@@ -33,7 +33,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded and decoded again, as digests that two encoders can be compared by."""
     ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
-    back = byte_bpe.decode(byte_bpe.encode(_read(spark, data_dir, "documents"), ranks), ranks)
+    back = byte_bpe.encode(_read(spark, data_dir, "documents"), ranks, with_content=True)
     return back.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -105,7 +105,7 @@ def count_samples(docs: DataFrame, text_col: str = "text") -> DataFrame:
         for secret in (0, 1):
             step = np.flatnonzero(tables[secret])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([bool(secret)] * len(step)), pa.array(step, pa.int32()), pa.array(tables[secret][step])], names=result.names
+                [pa.array([bool(secret)] * len(step), pa.bool_()), pa.array(step, pa.int32()), pa.array(tables[secret][step])], names=result.names
             )
 
     texts = docs.select(F.col(text_col).cast("binary").alias("text"))

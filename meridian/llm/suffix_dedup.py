@@ -77,23 +77,41 @@ def earlier_matches(data: np.ndarray, piece: np.ndarray, doc: np.ndarray, least:
     ``piece`` numbers the piece each byte belongs to and ``doc`` gives each
     piece's document. Strings never run over the end of their piece.
     """
-    # suffix order by doubling: ranks of 1, 2, 4, ... bytes, and at last of exactly ``least``
+    # suffix order by doubling: ranks of 8, 16, ... bytes, and at last of exactly ``least``
     rank, span = data.astype(np.int64), 1
+    if least >= 8 and len(data) >= 8:
+        words = np.zeros(len(data) - 7, np.uint64)
+        for i in range(8):
+            words = words << np.uint64(8) | data[i : len(data) - 7 + i]
+        rank, span = np.unique(words, return_inverse=True)[1], 8
     while span < least:
         step = min(span, least - span)
-        pair = rank[: len(rank) - step] * (len(data) + 256) + rank[step:]
+        pair = rank[: max(0, len(rank) - step)] * (len(data) + 256) + rank[step:]
         rank, span = np.unique(pair, return_inverse=True)[1], span + step
     if not len(rank):
         return np.zeros(0, np.int64)
     start = np.flatnonzero(piece[: len(rank)] == piece[least - 1 :])
     order = start[np.argsort(rank[start], kind="stable")]
-    if not len(order):
-        return order
-    # suffixes that share ``least`` bytes are neighbours; the smallest document among them is the earlier match
-    run = np.append(0, np.cumsum(np.diff(rank[order]) != 0))
-    owner = doc[piece[order]]
-    smallest = np.minimum.reduceat(owner, np.flatnonzero(np.append(True, np.diff(run) != 0)))
-    return np.sort(order[owner > smallest[run]])
+    return np.sort(order[previous_factors(rank[order], doc[piece[order]], least) == least])
+
+
+def previous_factors(rank: np.ndarray, doc: np.ndarray, least: int) -> np.ndarray:
+    """For suffixes in order, how many bytes, ``least`` at most, each shares with a suffix of a smaller document.
+
+    ``rank`` is equal where the first ``least`` bytes are, so suffixes share them
+    with all of their run. The nearest smaller documents before and after a suffix
+    give its longest earlier match; both lie in its run, or the match is shorter
+    and counts as none.
+    """
+    if not len(rank):
+        return np.zeros(0, np.int64)
+    documents, number = np.unique(doc, return_inverse=True)
+    run = np.append(0, np.cumsum(np.diff(rank) != 0))
+    # a running minimum starts afresh with each run, since each run's values lie below those of all runs before
+    before = np.minimum.accumulate(number - run * len(documents)) + run * len(documents)
+    back = run[-1] - run[::-1]
+    after = (np.minimum.accumulate(number[::-1] - back * len(documents)) + back * len(documents))[::-1]
+    return np.where(np.minimum(before, after) < number, least, 0)
 
 
 def repeated_spans(spark: SparkSession, docs: DataFrame, text_col: str, least: int, folder: str) -> DataFrame:
@@ -198,6 +216,10 @@ def remove_repeats(
     With ``whole_characters`` a character that is only partly repeated stays, so that ``_kept`` is valid UTF-8.
     """
     folder = session.run_folder(spark, "suffix_dedup")
+    # columns go by number on the way, so that none of their names clashes
+    names = docs.columns
+    id_col, text_col = (f"_{names.index(c)}" for c in (id_col, text_col))
+    docs = docs.toDF(*(f"_{i}" for i in range(len(names))))
     keyed = docs.withColumns({
         "_doc": F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)), "_version": F.coalesce(F.xxhash64(text_col), F.lit(0)),
     })
@@ -226,7 +248,7 @@ def remove_repeats(
                 columns = [c.cast(f.type) for c, f in zip(part.columns[:-1], out)]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(kept, out.field(-2 + len(out)).type), pa.array(removed, out.field(-1 + len(out)).type)], schema=out)
 
-    return joined.mapInArrow(cut, schema)
+    return joined.mapInArrow(cut, schema).toDF(*names, "_kept", "_removed")
 
 
 def _merge(spans: pa.ListScalar) -> np.ndarray:

@@ -70,3 +70,13 @@ def test_links_connect_what_similar_pairs_connect(find):
         if 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))
     ]
     assert groups(find(sets, np.full(len(sets), 2), 80)) == groups(similar)
+
+
+def test_null_and_repeated_ids_lose_no_links(spark):
+    rnd = random.Random(4)
+    text = lambda: [rnd.choice("abcdefghij") + str(rnd.randrange(50)) for _ in range(120)]
+    first, second, third = text(), text(), text()
+    near = lambda words: " ".join([*words[:-1], "other"])
+    rows = [(10, " ".join(first)), (10, " ".join(second)), (11, near(second)), (None, " ".join(third)), (3, near(third)), (12, near(first))]
+    found = {(r.doc_id, r.n_shingles): r.component_id for r in ngram_join.join(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[i, 116] for i in (11, 12, None, 3)] == [10, 10, 3, 3]
