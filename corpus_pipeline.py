@@ -30,8 +30,13 @@ def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of near copies."""
     groups = ngram_join.join(spark, docs)
-    kept = groups.filter(F.col("component_id").eqNullSafe(F.col("doc_id"))).select("doc_id").distinct()
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept.doc_id), "left_semi")
+    kept = groups.groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("rows"))
+    kept = kept.filter(F.col("component_id").eqNullSafe(F.col("doc_id"))).select("doc_id", "rows")
+    same = lambda ids: docs.doc_id.eqNullSafe(ids.doc_id)
+    once, again = kept.filter("rows = 1"), kept.filter("rows > 1")
+    # rows that repeat id and text are one document; only those of repeated ids are moved to find them
+    repeated = docs.join(again, same(again), "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(once, same(once), "left_semi").unionByName(repeated)
 
 
 def unrepeated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
