@@ -47,6 +47,9 @@ SIZE = len(_ALPHABET)
 _CODE = np.zeros(256, np.int64)
 _CODE[np.frombuffer(_ALPHABET.encode(), np.uint8)] = np.arange(SIZE)
 
+#: Tasks that add up the tables of all others; each hands one row to the caller.
+MERGED = 8
+
 #: Samples' worth of a uniform spread that every row of a model starts with.
 PRIOR = 20.0
 
@@ -85,13 +88,19 @@ def steps(runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_samples(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """secret, step, n: how often each character follows another in samples of secrets and of identifiers."""
-    result = T.StructType([T.StructField("secret", T.BooleanType()), T.StructField("step", T.IntegerType()), T.StructField("n", T.LongType())])
+    """identifiers, secrets: tables of how often each character follows another in the samples of either kind.
+
+    At most ``MERGED`` rows, whose sums cover all texts.
+    """
+    result = T.StructType([T.StructField(c, T.ArrayType(T.LongType())) for c in ("identifiers", "secrets")])
+
+    def row(tables: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([t], pa.list_(pa.int64())) for t in tables], names=result.names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = np.zeros((2, (SIZE + 1) * SIZE), np.int64)
         for batch in batches:
-            for part in slices(batch, 0):
+            for part in slices(batch, 0, 1 << 20):
                 samples = ([], [])
                 for text in part.column(0).to_pylist():
                     text = (text or b"").decode(errors="replace")
@@ -102,24 +111,24 @@ def count_samples(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 for table, runs in zip(tables, samples):
                     if runs:
                         table += np.bincount(steps(runs)[0], minlength=len(table))
-        for secret in (0, 1):
-            step = np.flatnonzero(tables[secret])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([bool(secret)] * len(step), pa.bool_()), pa.array(step, pa.int32()), pa.array(tables[secret][step])], names=result.names
-            )
+        yield row(tables)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = np.zeros((2, (SIZE + 1) * SIZE), np.int64)
+        for batch in batches:
+            tables += [column.flatten().to_numpy().reshape(batch.num_rows, -1).sum(axis=0) for column in batch.columns]
+        yield row(tables)
 
     texts = docs.select(F.col(text_col).cast("binary").alias("text"))
-    return texts.mapInArrow(count, result).groupBy("secret", "step").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, result).repartition(MERGED).mapInArrow(add_up, result)
 
 
 def fit(samples: DataFrame) -> np.ndarray:
-    """Log-likelihood ratio, random string over identifier, of each step; ``samples`` as ``count_samples`` gives them.
-
-    At most two tables of a few thousand counts reach the caller.
-    """
-    counts = np.zeros((2, SIZE + 1, SIZE))
+    """Log-likelihood ratio, random string over identifier, of each step; ``samples`` as ``count_samples`` gives them."""
+    counts = np.zeros((2, (SIZE + 1) * SIZE))
     for row in samples.collect():
-        counts[int(row.secret), row.step // SIZE, row.step % SIZE] = row.n
+        counts += [row.identifiers, row.secrets]
+    counts = counts.reshape(2, SIZE + 1, SIZE)
     spread = (counts + PRIOR / SIZE) / (counts.sum(axis=2, keepdims=True) + PRIOR)
     return (np.log(spread[1]) - np.log(spread[0])).ravel()
 
@@ -154,4 +163,4 @@ def find(docs: DataFrame, ratio: np.ndarray, least: float = 10.0, id_col: str =
 
         return search
 
-    return map_texts(docs, make, T.StructType([T.StructField("secrets", T.ArrayType(span))]), id_col, text_col)
+    return map_texts(docs, make, T.StructType([T.StructField("secrets", T.ArrayType(span))]), id_col, text_col, 1 << 20)
