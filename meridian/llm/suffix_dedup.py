@@ -35,7 +35,7 @@ from meridian.llm.hashing import SpanHasher
 GRAM = 16
 
 #: Text bytes whose stretches are compared in one group.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 6 << 20
 
 #: Columns of a packed set of stretches. Half an anchor's hash is enough: strangers that meet are told apart later.
 _FIELDS = {"anchor": np.uint32, "content": np.uint64, "doc": np.int64, "version": np.int64, "many": np.int32, "start": np.uint32, "length": np.uint16}
@@ -92,6 +92,9 @@ def earlier_matches(data: np.ndarray, piece: np.ndarray, doc: np.ndarray, least:
         return np.zeros(0, np.int64)
     start = np.flatnonzero(piece[: len(rank)] == piece[least - 1 :])
     order = start[np.argsort(rank[start], kind="stable")]
+    # most suffixes share their first bytes with no other
+    same = rank[order[1:]] == rank[order[:-1]]
+    order = order[np.append(same, False) | np.append(False, same)] if len(order) else order
     return np.sort(order[previous_factors(rank[order], doc[piece[order]], least) == least])
 
 
