@@ -96,6 +96,15 @@ def stored(spark: SparkSession, df: DataFrame, folder: str, name: str) -> DataFr
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of tables that are stored by now.
+
+    It does so once its driver has collected the plans that made them, which an
+    idle driver may put off for half an hour.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
     """Documents with a 0/1 ``label``: at most ``limit`` of them, chosen by a hash of their id.
 

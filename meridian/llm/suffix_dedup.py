@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meridian import session
-from meridian.llm.batches import slices, stored
+from meridian.llm.batches import free_shuffles, slices, stored
 from meridian.llm.hashing import SpanHasher
 
 GRAM = 16
@@ -170,6 +170,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, text_col: str, least: i
         return pa.table([*map(pa.array, (doc[pick], version[pick], start, end)), group, pa.array(copies, pa.binary())], names=judged.names)
 
     found = stored(spark, texts.mapInArrow(cut, packed).groupBy("group").applyInArrow(compare, judged), folder, "stretches")
+    free_shuffles(spark)
     wanted = found.filter("group >= 0").groupBy("doc", "version").agg(F.collect_list(F.struct("group", "start", "end", "copies")).alias("wanted"))
     # all columns of ``docs`` are kept here, so that Spark shuffles them once for this join and the last one
     fetched = docs.join(wanted, (docs._doc == wanted.doc) & (docs._version == wanted.version)).drop("doc", "version")
