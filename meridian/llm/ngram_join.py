@@ -3,22 +3,25 @@
 Two documents link when the Jaccard similarity of their sets reaches a
 threshold. Documents with equal sets count as one. Then:
 
-1. Hash the n-grams of a set into groups. Similar sets differ in so few n-grams
-   that, with one group more than that, some group holds the same n-grams in
-   both. Sets that share a whole group are candidates; no similar pair is missed.
+1. Count the n-grams of each set that stand in other sets too. Similar sets share
+   most of theirs, so all others are settled: usually nine in ten.
+2. Hash the n-grams of a remaining set into groups. Similar sets differ in so few
+   n-grams that, with one group more than that, some group holds the same n-grams
+   in both. Sets that share a whole group are candidates; no similar pair is missed.
    The number of groups depends on a size range that both sets can tell.
-2. Candidates form clusters. Within a cluster, each set is a point: its counts in
+3. Candidates form clusters. Within a cluster, each set is a point: its counts in
    a fixed number of groups. The points are packed into an R-tree; the overlap of
    two boxes, and of two points, is at most the sum over the groups of the
    smaller count, which rules out most pairs.
-3. Pairs that remain are compared exactly, unless they are connected already.
-
-Large clusters are split by size of set into blocks, and pairs of blocks are
-compared in separate tasks. They come about when many different documents share a
-passage; there, points are only compared if their sets share a signature. Null
-texts, empty texts and texts without words have an empty set and link with
-nothing. Ids may be null or repeated: rows then link by their texts all the same,
-rows with one id are one node, and a group of null ids only has a null component.
+4. Pairs that remain are compared exactly, unless they are connected already.
+
+Large clusters, such as very many edited copies of one text, are split by size of
+set into blocks. Neighbouring blocks are compared first. Then only sets outside
+the largest group found are compared with the other blocks, so the work grows with
+the cluster and not with its square. Null texts, empty texts and texts without
+words have an empty set and link with nothing. Ids may be null or repeated: rows
+then link by their texts all the same, rows with one id are one node, and a group
+of null ids only has a null component.
 """
 
 from __future__ import annotations
@@ -33,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meridian import session
-from meridian.llm.batches import map_texts, slices, stored
+from meridian.llm.batches import free_shuffles, map_texts, slices, stored
 from meridian.llm.components import components
 from meridian.llm.hashing import SpanHasher, mix
 
@@ -42,8 +45,11 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
-#: Coordinates of the count vectors, points in a leaf, and n-grams compared in one task.
-GROUPS, LEAF, BLOCK = 64, 32, 3_000_000
+#: Coordinates of the count vectors, points in a leaf, and n-grams in a block of sets.
+GROUPS, LEAF, BLOCK = 64, 32, 1_000_000
+
+#: N-grams or signatures that meet in one task.
+TALLY = 4_000_000
 
 #: Sets in a cluster beyond which boxes overlap too much to rule out most pairs.
 MANY = 500
@@ -135,37 +141,85 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
-def candidates(spark: SparkSession, docs: DataFrame, words: int, sign_sets: Callable[[list[np.ndarray]], list[np.ndarray]]) -> DataFrame:
-    """(a, b): ids of different sets that share a signature, each set joined to the smallest one there."""
-    parts = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # six bytes of a signature, besides the part it goes to, and each set's id once per part
-    kinds = {"high": np.uint32, "low": np.uint16, "id": np.int64, "many": np.int32}
+def _dealt(
+    docs: DataFrame, words: int, parts: int, kinds: dict[str, type], hash_sets: Callable[[list[np.ndarray]], list[np.ndarray]], known: bool = False
+) -> DataFrame:
+    """Hashes of the sets of ``docs``, dealt to ``parts`` by value: one row for each slice of texts and part.
+
+    ``high`` and ``low`` are six bytes of each hash, besides the part it goes to; ``id`` and ``many`` say
+    whose they are. With ``known``, only two holders of a hash that several sets of a slice have are sent:
+    the others are sure to share it, and ``sure_id`` and ``sure`` count such hashes. So a hash that
+    stands in very many sets makes no large part.
+    """
+    kinds = kinds | ({"sure_id": np.int64, "sure": np.int32} if known else {})
     packed = T.StructType([T.StructField("part", T.IntegerType())] + [T.StructField(k, T.BinaryType()) for k in kinds])
-    read = docs.select(F.col("text").cast("binary").alias("text"))
 
-    def sign(batches):
+    def deal(batches):
         for batch in batches:
             for piece in slices(batch, 0):
                 sets = shingles([t or b"" for t in piece.column(0).to_pylist()], words)
                 sets = {i: s for i, s in zip(set_ids(sets).tolist(), sets) if len(s)}
                 if not sets:
                     continue
-                ids, signed = np.fromiter(sets, np.int64, len(sets)), sign_sets(list(sets.values()))
-                owner, found = np.repeat(np.arange(len(ids)), [len(f) for f in signed]), np.concatenate(signed)
-                part = (found % np.uint64(parts)).astype(np.int32)
+                ids, hashes = np.fromiter(sets, np.int64, len(sets)), hash_sets(list(sets.values()))
+                owner, found = np.repeat(np.arange(len(ids)), [len(f) for f in hashes]), np.concatenate(hashes)
+                sure = np.zeros(len(ids), np.int64)
+                if known:
+                    order = np.argsort(found, kind="stable")
+                    third = np.zeros(len(found), bool)
+                    third[order[2:]] = found[order[2:]] == found[order[:-2]]
+                    sure = np.bincount(owner[third], minlength=len(ids))
+                    owner, found = owner[~third], found[~third]
+                part = (found % np.uint64(parts)).astype(np.int32 if parts >> 16 else np.uint16)
                 order = np.argsort(part, kind="stable")
                 owner, found = owner[order], found[order]
                 present, first = np.unique(part[order], return_index=True)
-                rows = []
+                rows, some = [], np.flatnonzero(sure)
                 for a, b in zip(first, np.append(first[1:], len(order))):
-                    own, many = np.unique(owner[a:b], return_counts=True)
-                    fields = (found[a:b] >> np.uint64(32), found[a:b] >> np.uint64(16), ids[own], many)
-                    rows.append([values.astype(kind).tobytes() for kind, values in zip(kinds.values(), fields)])
+                    new = np.flatnonzero(np.append(True, owner[a + 1 : b] != owner[a : b - 1]))
+                    fields = {
+                        "high": found[a:b] >> np.uint64(32), "low": found[a:b] >> np.uint64(16),
+                        "id": ids[owner[a:b][new]], "many": np.diff(np.append(new, b - a)), "sure_id": ids[some], "sure": sure[some],
+                    }
+                    rows.append([fields[name].astype(kind).tobytes() for name, kind in kinds.items()])
+                    some = some[:0]
                 blobs = [pa.array(c, pa.binary()) for c in zip(*rows)] if rows else [pa.array([], pa.binary())] * len(kinds)
-                yield pa.RecordBatch.from_arrays([pa.array(present, pa.int32()), *blobs], names=packed.names)
+                yield pa.RecordBatch.from_arrays([pa.array(present.astype(np.int32)), *blobs], names=packed.names)
+
+    return docs.select(F.col("text").cast("binary").alias("text")).mapInArrow(deal, packed)
+
+
+def _column(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+
+
+def shared_grams(docs: DataFrame, words: int, total: int) -> DataFrame:
+    """(set_id, shared): how many n-grams of a set stand in other sets too; ``total`` n-grams are dealt to tasks of bounded size."""
+    kinds = {"high": np.uint32, "id": np.int64, "many": np.int32}
+
+    def tally(table: pa.Table) -> pa.Table:
+        high, ids, many = (_column(table, name, kind) for name, kind in kinds.items())
+        own, code = np.unique(ids, return_inverse=True)
+        held = high.astype(np.uint64) << np.uint64(32) | np.repeat(code, many).astype(np.uint64)
+        held.sort()
+        held = held[np.append(True, held[1:] != held[:-1])[: len(held)]]  # equal sets of several slices are one
+        again = np.diff(held >> np.uint64(32)) == 0
+        shared = held[np.append(again, False)[: len(held)] | np.append(False, again)[: len(held)]]
+        count = np.bincount((shared & np.uint64(0xFFFFFFFF)).astype(np.int64), minlength=len(own))
+        some = np.flatnonzero(count)
+        sure_id, sure = _column(table, "sure_id", np.int64), _column(table, "sure", np.int32)
+        return pa.table([np.append(own[some], sure_id), np.append(count[some], sure).astype(np.int64)], names=["set_id", "shared"])
+
+    dealt = _dealt(docs, words, 16 + total // TALLY, kinds, lambda sets: sets, known=True)
+    return dealt.groupBy("part").applyInArrow(tally, "set_id long, shared long").groupBy("set_id").agg(F.sum("shared").alias("shared"))
+
+
+def candidates(spark: SparkSession, docs: DataFrame, words: int, total: int, sign_sets: Callable[[list[np.ndarray]], list[np.ndarray]]) -> DataFrame:
+    """(a, b): ids of different sets that share a signature, each set joined to the smallest one there."""
+    kinds = {"high": np.uint32, "low": np.uint16, "id": np.int64, "many": np.int32}
 
     def meet(table: pa.Table) -> pa.Table:
-        high, low, ids, many = (np.frombuffer(b"".join(table.column(k).to_pylist()), kind) for k, kind in kinds.items())
+        high, low, ids, many = (_column(table, name, kind) for name, kind in kinds.items())
         found, ids = high.astype(np.uint64) << np.uint64(16) | low, np.repeat(ids, many)
         order = np.lexsort([ids, found])
         found, ids = found[order], ids[order]
@@ -174,7 +228,7 @@ def candidates(spark: SparkSession, docs: DataFrame, words: int, sign_sets: Call
         pairs = np.unique(np.c_[smallest, ids][smallest != ids], axis=0)
         return pa.table([pairs[:, 0], pairs[:, 1]], names=["a", "b"])
 
-    return read.mapInArrow(sign, packed).groupBy("part").applyInArrow(meet, "a long, b long")
+    return _dealt(docs, words, 16 + total // TALLY, kinds, sign_sets).groupBy("part").applyInArrow(meet, "a long, b long")
 
 
 def _tree(counts: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
@@ -314,61 +368,110 @@ def join(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col:
 
     sets = map_texts(docs, measure, measured, "doc").select("doc.*", "n_shingles", "set_id")
     sets = stored(spark, sets, folder, "sets")
-    pairs = stored(spark, candidates(spark, docs, words, lambda sets: [signatures(s, percent) for s in sets]), folder, "candidates")
-    clusters = components(spark, pairs, "a", "b")
-    similar = stored(spark, verified(docs.select("doc.*", "text"), sets, clusters, percent, words), folder, "links")
-    roots = components(spark, similar, "a", "b")
+    roots = similar_sets(spark, docs.select("doc.*", "text"), sets, percent, words, lambda sets: [signatures(s, percent) for s in sets])
     own = F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id"))
     rooted = sets.join(roots, sets.set_id == roots.node, "left").select("doc_id", "n_shingles", own.alias("root"))
     smallest = rooted.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return rooted.join(smallest, "root", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def verified(docs: DataFrame, sets: DataFrame, clusters: DataFrame, percent: int, words: int) -> DataFrame:
-    """(a, b): ids of similar sets, enough to connect all that are connected within each cluster.
+def similar_sets(
+    spark: SparkSession, docs: DataFrame, sets: DataFrame, percent: int, words: int, sign_sets: Callable[[list[np.ndarray]], list[np.ndarray]]
+) -> DataFrame:
+    """(node, root): ids of sets that links join to others; those that links connect share their root.
 
-    ``docs``: text and columns that name its row; ``sets``: the same columns, set_id, n_shingles; ``clusters``: node (a set's id), root.
+    ``docs``: text and columns that name its row; ``sets``: the same columns, set_id and n_shingles.
+    ``sign_sets`` gives the hashes of which similar sets have one in common.
     """
-    spark = docs.sparkSession
+    folder = session.run_folder(spark, "similar_sets")
     key = [c for c in docs.columns if c != "text"]
-    member = sets.groupBy("set_id").agg(F.min(F.struct(*key)).alias("doc"), F.max("n_shingles").alias("size"))
-    member = member.join(clusters, member.set_id == clusters.node).select("set_id", "doc", "size", F.col("root").alias("cluster"))
+    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    shared = stored(spark, shared_grams(docs, words, total).withColumnRenamed("set_id", "node"), folder, "shared")
+    free_shuffles(spark)
+    # one row stands for all with the same set
+    member = sets.filter("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct(*key)).alias("doc"), F.max("n_shingles").alias("size"))
+    member = member.join(shared, (member.set_id == shared.node) & (shared.shared * 100 >= member["size"] * percent)).select("set_id", "doc", "size")
+    member = stored(spark, member, folder, "members")
+    texts = docs.join(member, [docs[c].eqNullSafe(member["doc"][c]) for c in key]).select("set_id", "size", "text")
+    texts = stored(spark, texts.dropDuplicates(["set_id"]), folder, "texts")
+    free_shuffles(spark)
+    total = member.agg(F.sum("size")).first()[0] or 0
+    pairs = stored(spark, candidates(spark, texts, words, total, sign_sets), folder, "candidates")
+    clusters = components(spark, pairs, "a", "b")
+    return components(spark, verified(spark, texts, clusters, percent, words), "a", "b")
+
+
+def _blocks(member: DataFrame) -> DataFrame:
+    """``member`` (set_id, size, cluster) with block: stretches of each cluster by size of set, ``BLOCK`` n-grams each."""
     # each class of sizes has its stretch among the cluster's n-grams, over which a hash spreads its sets
     member = member.withColumn("class", F.floor(50 * F.log("size")))
     total = member.groupBy("cluster", "class").agg(F.sum("size").alias("total"))
     total = total.withColumn("end", F.sum("total").over(Window.partitionBy("cluster").orderBy("class")))
     place = F.col("end") - F.col("total") * (F.pmod(F.xxhash64("set_id"), F.lit(2**20)) + 1) / 2**20
-    member = member.join(total, ["cluster", "class"]).select("set_id", "doc", "size", "cluster", F.floor(place / BLOCK).alias("block"))
-    member = stored(spark, member, session.run_folder(spark, "verify"), "members")
+    return member.join(total, ["cluster", "class"]).select("set_id", "size", "cluster", F.floor(place / BLOCK).alias("block"))
+
+
+def _spans(member: DataFrame) -> DataFrame:
+    """cluster, block, and the smallest and largest size (low, high) in each block."""
+    return member.groupBy("cluster", "block").agg(F.min("size").alias("low"), F.max("size").alias("high"))
+
+
+def verified(spark: SparkSession, texts: DataFrame, clusters: DataFrame, percent: int, words: int) -> DataFrame:
+    """(a, b): ids of similar sets, enough to connect all that are connected within each cluster.
+
+    ``texts``: set_id, size and text, one row a set; ``clusters``: node (a set's id), root.
+    """
+    folder = session.run_folder(spark, "verify")
+    member = texts.join(clusters, texts.set_id == clusters.node).select("set_id", "size", F.col("root").alias("cluster"))
+    member = stored(spark, _blocks(member), folder, "members")
     tasks = 64 + 4 * (member.agg(F.sum("size")).first()[0] or 0) // BLOCK
-    span = member.groupBy("cluster", "block").agg(F.min("size").alias("low"), F.max("size").alias("high"))
-    other = span.select("cluster", F.col("block").alias("second"), F.col("low").alias("low2"))
-    pairs = span.join(other, "cluster").filter(f"second >= block and low2 * {percent} <= high * 100").select("cluster", "block", "second")
-    both = pairs.select("cluster", F.explode(F.array_distinct(F.array("block", "second"))).alias("block"), F.col("block").alias("first"), "second")
-    # small clusters share a task
-    task = F.when(F.col("first") + F.col("second") == 0, F.pmod("cluster", F.lit(tasks))).otherwise(F.col("cluster"))
-    # the tasks of a set are settled before its text is fetched, so that texts are not shuffled for it
-    dealt = member.drop("size").join(both, ["cluster", "block"]).withColumn("task", task)
-    same = [docs[c].eqNullSafe(dealt["doc"][c]) for c in key]
-    dealt = docs.join(dealt, same).select(F.col("text").cast("binary").alias("text"), *(c for c in dealt.columns if c != "doc"))
 
     def compare(table: pa.Table) -> pa.Table:
         order = np.argsort(table.column("cluster").to_numpy(), kind="stable")
-        cluster, ids, block = (table.column(c).to_numpy()[order] for c in ("cluster", "set_id", "block"))
-        first, second = table.column("first")[0].as_py(), table.column("second")[0].as_py()
+        cluster, ids, side = (table.column(c).to_numpy()[order] for c in ("cluster", "set_id", "side"))
         found = []
         edges = np.append(np.flatnonzero(np.append(True, cluster[1:] != cluster[:-1])), len(cluster)).tolist()
         for a, b in zip(edges, edges[1:]):
-            own, at = np.unique(ids[a:b], return_index=True)  # an id may stand on several rows
-            texts = table.column("text").take(pa.array(order[a:b][at]))
-            parts = [p for batch in pa.table([texts], names=["text"]).to_batches() for p in slices(batch, 0, 1 << 20)]
+            own = pa.table([table.column("text").take(pa.array(order[a:b]))], names=["text"])
+            parts = [part for batch in own.to_batches() for part in slices(batch, 0, 1 << 20)]
             grams = [g for part in parts for g in shingles([t or b"" for t in part.column(0).to_pylist()], words)]
-            real = np.flatnonzero(set_ids(grams) == own).tolist()
-            if len(real) > 1:
-                side = np.full(len(real), 2) if first == second else (block[a:b][at] == second).astype(int)[real]
-                find = links if len(real) <= MANY else links_by_signature
-                found += [(own[real[x]], own[real[y]]) for x, y in find([grams[i] for i in real], side, percent)]
+            if len(grams) > 1:
+                find = links if len(grams) <= MANY else links_by_signature
+                found += [(ids[a + x], ids[a + y]) for x, y in find(grams, side[a:b], percent)]
         pairs = np.array(found, np.int64).reshape(-1, 2)
         return pa.table([pairs[:, 0], pairs[:, 1]], names=["a", "b"])
 
-    return dealt.groupBy("task", "first", "second").applyInArrow(compare, "a long, b long")
+    def compared(dealt: DataFrame) -> DataFrame:
+        """Links within each task of ``dealt``: set_id, cluster, first, second and side."""
+        # small clusters share a task
+        task = F.when(F.col("second") < 0, F.pmod("cluster", F.lit(tasks))).otherwise(F.col("cluster"))
+        both = texts.select("set_id", F.col("text").cast("binary").alias("text")).join(dealt.withColumn("task", task), "set_id")
+        return both.groupBy("task", "first", "second").applyInArrow(compare, "a long, b long")
+
+    # each block is compared with itself and the next one, which connects most copies of a large cluster
+    in_order = Window.partitionBy("cluster").orderBy("block")
+    spans = _spans(member).withColumn("before", F.lag("block").over(in_order)).withColumn("blocks", F.count("*").over(Window.partitionBy("cluster")))
+    spans = stored(spark, spans, folder, "spans")
+    at = F.explode(F.when(F.col("before").isNull(), F.array("block")).otherwise(F.array("before", "block"))).alias("first")
+    place = spans.select("cluster", "block", at, F.when(F.col("blocks") == 1, -1).otherwise(0).alias("second"))
+    place = place.withColumn("first", F.when(F.col("second") < 0, 0).otherwise(F.col("first")))
+    near = member.join(place, ["cluster", "block"]).select("set_id", "cluster", "first", "second", F.lit(2).alias("side"))
+    near = stored(spark, compared(near), folder, "near")
+
+    large = spans.filter("blocks > 2")
+    if large.isEmpty():
+        return near
+    # links still missing have an end outside the largest group of their cluster; such sets are compared with all blocks
+    roots = components(spark, near, "a", "b")
+    grouped = member.join(large.select("cluster").distinct(), "cluster").join(roots, member.set_id == roots.node, "left")
+    grouped = stored(spark, grouped.select("set_id", "size", "cluster", F.coalesce("root", "set_id").alias("group")), folder, "groups")
+    most = grouped.groupBy("cluster", "group").count().groupBy("cluster").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
+    asking = grouped.join(most, "cluster").filter("group <> largest").select("set_id", "size", "cluster")
+    asking = stored(spark, _blocks(asking), folder, "asking")
+    other = large.select("cluster", F.col("block").alias("second"), F.col("low").alias("low2"), F.col("high").alias("high2"))
+    fit = f"low2 * {percent} <= high * 100 and low * {percent} <= high2 * 100"
+    pairs = stored(spark, _spans(asking).join(other, "cluster").filter(fit).select("cluster", F.col("block").alias("first"), "second"), folder, "pairs")
+    asks = asking.withColumnRenamed("block", "first").join(pairs, ["cluster", "first"]).withColumn("side", F.lit(0))
+    asked = member.withColumnRenamed("block", "second").join(pairs, ["cluster", "second"]).withColumn("side", F.lit(1))
+    columns = ["set_id", "cluster", "first", "second", "side"]
+    return near.unionByName(stored(spark, compared(asks.select(columns).unionByName(asked.select(columns))), folder, "far"))

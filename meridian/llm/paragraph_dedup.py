@@ -30,9 +30,8 @@ from pyspark.sql import types as T
 
 from meridian import session
 from meridian.llm.batches import map_texts, slices, stored
-from meridian.llm.components import components
 from meridian.llm.hashing import SpanHasher, mix
-from meridian.llm.ngram_join import _BLANK, _FACTOR, _LOWER, candidates, set_ids, shingles, verified
+from meridian.llm.ngram_join import _BLANK, _FACTOR, _LOWER, set_ids, shingles, similar_sets
 
 #: MinHash values in a band: unrelated paragraphs hardly ever agree on three.
 ROWS = 3
@@ -156,10 +155,7 @@ def _repeats(spark: SparkSession, placed: DataFrame, texts: DataFrame, percent:
     measured = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType())])
     sets = stored(spark, map_texts(texts, measure, measured), folder, "sets")
     bands = bands_for(percent / 100, recall)
-    pairs = stored(spark, candidates(spark, texts, words, lambda sets: list(band_hashes(sets, bands))), folder, "candidates")
-    clusters = components(spark, pairs, "a", "b")
-    similar = stored(spark, verified(texts, sets, clusters, percent, words), folder, "links")
-    roots = components(spark, similar, "a", "b")
+    roots = similar_sets(spark, texts, sets, percent, words, lambda sets: list(band_hashes(sets, bands)))
     group = sets.join(roots, sets.set_id == roots.node, "left").select(
         F.col("doc_id").alias("text_id"), F.coalesce("root", "set_id").alias("group")
     )
