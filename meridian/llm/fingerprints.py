@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meridian import session
-from meridian.llm.batches import stored
+from meridian.llm.batches import free_shuffles, stored
 
 #: Subsets per level, levels, and how many subsets with terms a level needs to be compared.
 SUBSETS, LEVELS, LEAST = 16, 5, 4
@@ -88,11 +88,15 @@ def edited_likeness(spark: SparkSession, docs: DataFrame) -> DataFrame:
     words = stored(spark, lexicon(docs), folder, "lexicon")
     order = stored(spark, successors(spark, docs, folder), folder, "successors")
     sizes = docs.select("doc_id", F.floor(F.length("text") / 4).cast("int").alias("quarter")).join(order, "doc_id")
-    heads = docs.withColumnRenamed("doc_id", "next_id").join(sizes, "next_id").select("doc_id", F.expr("substring(text, 1, quarter)").alias("head"))
+    # both joins find texts by doc_id, so Spark shuffles the texts once for the two
+    before = sizes.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("before"), "quarter")
+    heads = docs.join(before, "doc_id").select(F.col("before").alias("doc_id"), F.expr("substring(text, 1, quarter)").alias("head"))
     edited = docs.join(heads, "doc_id").withColumn(
         "edited", F.expr("concat(substring(text, 1, length(text) - int(floor(length(text) / 4))), head)")
     ).drop("head")
     digests = edited.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+    digests = stored(spark, digests, folder, "digests")
+    free_shuffles(spark)
     both = edited.select("doc_id", F.explode(F.array(
         F.struct(F.lit(False).alias("changed"), "text"), F.struct(F.lit(True).alias("changed"), F.col("edited").alias("text"))
     )).alias("x")).select("doc_id", "x.*")
@@ -100,6 +104,7 @@ def edited_likeness(spark: SparkSession, docs: DataFrame) -> DataFrame:
         F.max(F.when(~F.col("changed"), F.col("print"))).alias("own"), F.max(F.when(F.col("changed"), F.col("print"))).alias("edited")
     )
     prints = stored(spark, prints, folder, "prints")
+    free_shuffles(spark)
     near_edited = likeness(prints.withColumnsRenamed({"own": "a", "edited": "b"}), "doc_id")
     own = prints.filter("own is not null").select("doc_id", "level", "subset", F.col("own").alias("a"))
     after = own.withColumnsRenamed({"doc_id": "next_id", "a": "b"}).join(order, "next_id").drop("next_id")
