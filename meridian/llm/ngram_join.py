@@ -51,6 +51,9 @@ GROUPS, LEAF, BLOCK = 64, 32, 1_000_000
 #: N-grams or signatures that meet in one task.
 TALLY = 4_000_000
 
+#: Bits that mark rows whose texts are compared: 16 MB.
+MARKS = 2**27
+
 #: Sets in a cluster beyond which boxes overlap too much to rule out most pairs.
 MANY = 500
 
@@ -392,7 +395,8 @@ def similar_sets(
     member = sets.filter("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct(*key)).alias("doc"), F.max("n_shingles").alias("size"))
     member = member.join(shared, (member.set_id == shared.node) & (shared.shared * 100 >= member["size"] * percent)).select("set_id", "doc", "size")
     member = stored(spark, member, folder, "members")
-    texts = docs.join(member, [docs[c].eqNullSafe(member["doc"][c]) for c in key]).select("set_id", "size", "text")
+    texts = _marked(docs, key, member)
+    texts = texts.join(member, [texts[c].eqNullSafe(member["doc"][c]) for c in key]).select("set_id", "size", "text")
     texts = stored(spark, texts.dropDuplicates(["set_id"]), folder, "texts")
     free_shuffles(spark)
     total = member.agg(F.sum("size")).first()[0] or 0
@@ -401,6 +405,21 @@ def similar_sets(
     return components(spark, verified(spark, texts, clusters, percent, words), "a", "b")
 
 
+def _marked(docs: DataFrame, key: list[str], member: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``key`` may be a ``doc`` of ``member``, so that few others are moved to join them.
+
+    Hashes of the wanted keys are set in bitmaps of ``MARKS`` bits in all, which bounds what is broadcast.
+    """
+    place = lambda columns: F.pmod(F.xxhash64(*columns), F.lit(MARKS))
+    wanted = member.select(place([F.col("doc")[c] for c in key]).alias("place"))
+    marks = wanted.groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    own = place([docs[c] for c in key])
+    bit = F.bitmap_bit_position(own)
+    byte = F.conv(F.hex(F.substring(marks.bits, F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
+    return docs.join(F.broadcast(marks), (F.bitmap_bucket_number(own) == marks.bucket) & marked, "left_semi")
+
+
 def _blocks(member: DataFrame) -> DataFrame:
     """``member`` (set_id, size, cluster) with block: stretches of each cluster by size of set, ``BLOCK`` n-grams each."""
     # each class of sizes has its stretch among the cluster's n-grams, over which a hash spreads its sets
