@@ -80,3 +80,19 @@ def test_null_and_repeated_ids_lose_no_links(spark):
     rows = [(10, " ".join(first)), (10, " ".join(second)), (11, near(second)), (None, " ".join(third)), (3, near(third)), (12, near(first))]
     found = {(r.doc_id, r.n_shingles): r.component_id for r in ngram_join.join(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [found[i, 116] for i in (11, 12, None, 3)] == [10, 10, 3, 3]
+
+
+def test_shared_ngrams_are_counted_over_all_texts(spark):
+    # one passage stands in every text, another in two; equal texts are one set and share nothing with themselves
+    passage, pair = " ".join(f"p{i}" for i in range(12)), " ".join(f"q{i}" for i in range(9))
+    own = lambda n: " ".join(f"own{n}x{i}" for i in range(20))
+    texts = [f"{passage} {own(n)}" + (f" {pair}" if n in (3, 17) else "") for n in range(24)] + [own(99)] * 3 + ["", None]
+    found = ngram_join.shared_grams(spark.createDataFrame([(t,) for t in texts], "text string").repartition(4), 5, 1000)
+    found = {r.set_id: r.shared for r in found.collect()}
+    sets = ngram_join.shingles([(t or "").encode() for t in texts])
+    held = {}
+    for grams in {ngram_join.set_id(s): s for s in sets}.values():
+        for gram in grams.tolist():
+            held[gram] = held.get(gram, 0) + 1
+    want = {ngram_join.set_id(s): sum(held[g] > 1 for g in s.tolist()) for s in sets}
+    assert found == {i: n for i, n in want.items() if n}
