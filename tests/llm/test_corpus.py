@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -75,6 +76,21 @@ def test_whole_characters_stay_valid(spark):
     assert {r.doc_id: bytes(r._kept).decode() for r in kept} == {0: texts[0], 1: "xy"}
 
 
+def test_suffix_order_takes_little_memory_for_strings_that_stand_alone():
+    data = np.random.default_rng(1).integers(97, 123, 300_000).astype(np.uint8)
+    data[-100:] = data[:100]
+    piece = np.repeat(np.arange(300), 1000)
+    suffix_dedup.earlier_matches(data, piece, np.arange(300), 50)  # fills the tables that all calls share
+    tracemalloc.start()
+    try:
+        found = suffix_dedup.earlier_matches(data, piece, np.arange(300), 50)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.tolist() == list(range(299_900, 299_951))
+    assert peak < 55 * len(data)
+
+
 def test_packing_places_every_piece_once_without_gaps(spark, ranks):
     rnd = random.Random(3)
     texts = [None, "", *(" ".join(rnd.choice(["on", "the", "run", "xyz"]) for _ in range(rnd.randrange(1, 400))) for _ in range(120))]
