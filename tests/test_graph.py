@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from meridian import session
 from meridian.operators import graph as g
-from meridian.operators.pagerank import pagerank, pagerank_converged, resume_pagerank
+from meridian.operators.pagerank import pagerank, pagerank_converged, resume_pagerank, saved_steps
 from meridian.operators.ranking import sort_ranks, top_ranks
 from meridian.plans.adjacency_text import graph_profile, pagerank_report_job, text_graph, text_pagerank
 from meridian.sources.adjacency import parse_adjacency
@@ -248,3 +249,17 @@ def test_empty_graph_gives_no_ranks(spark):
     nodes = spark.createDataFrame([], "node BIGINT")
     links = spark.createDataFrame([], "src BIGINT, dst BIGINT")
     assert pagerank(nodes, links).collect() == []
+
+
+def test_converged_needs_few_steps_between_loosely_linked_groups(spark):
+    groups = [(g + a, g + b) for g in (0, 6) for a in range(6) for b in range(6) if a != b]
+    links = spark.createDataFrame(groups + [(0, 6)], "src long, dst long")
+    nodes = spark.range(12).withColumnRenamed("id", "node")
+    state = session.run_folder(spark, "few_steps")
+    got = ranks_of(pagerank_converged(nodes, links, state_dir=state))
+    assert len(saved_steps(spark, state)) < 40
+    ranks = dict.fromkeys(range(12), 1 / 12)
+    degree = {n: 6 if n == 0 else 5 for n in ranks}
+    for _ in range(300):
+        ranks = {n: 0.15 / 12 + 0.85 * sum(ranks[s] / degree[s] for s, d in groups + [(0, 6)] if d == n) for n in ranks}
+    assert all(abs(got[n] / ranks[n] - 1) < 1e-9 for n in ranks)
