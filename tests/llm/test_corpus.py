@@ -200,6 +200,18 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     assert rows[0].edited_sha256 == hashlib.sha256((texts[0][: len(texts[0]) - len(texts[0]) // 4] + texts[1][: len(texts[0]) // 4]).encode()).hexdigest()
 
 
+def test_fingerprints_are_compared_as_one_row_per_document(spark):
+    texts = ["red green blue", "red green blue", "green pink", "pink blue grey", "grey red"]
+    near = fingerprints.edited_likeness(spark, documents(spark, texts))
+    # no row per part of a fingerprint is left to be joined or grouped
+    assert "Aggregate" not in near._jdf.queryExecution().optimizedPlan().toString()
+    sides = {False: {(1, 0): 7, (1, 3): -5, (2, 3): 9}, True: {(1, 0): 7, (1, 3): 5, (1, 15): -1}}
+    prints = [(1, changed, *place, value) for changed, parts in sides.items() for place, value in parts.items()]
+    rows = fingerprints.gathered(spark.createDataFrame(prints, "doc_id long, changed boolean, level int, subset int, print int"))
+    row = fingerprints.with_likeness(rows, "near", "own", "edited").withColumn("text", fingerprints.written("own")).first()
+    assert (row.near, row.text) == (1 / 3, "1.0:00000007 1.3:fffffffb 2.3:00000009")
+
+
 def test_stages_keep_the_columns_of_documents(spark, small_dir):
     import corpus_pipeline
 
