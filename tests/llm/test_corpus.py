@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 import tracemalloc
 import zlib
 
@@ -13,7 +14,7 @@ import pytest
 import tiktoken
 
 from meridian.llm import (
-    boosting, byte_bpe, fingerprints, licenses, packing, paragraph_dedup, quality_rules, queries, suffix_dedup,
+    batches, boosting, byte_bpe, fingerprints, licenses, packing, paragraph_dedup, quality_rules, queries, suffix_dedup,
     token_counts, toxicity, units,
 )
 
@@ -212,6 +213,21 @@ def test_fingerprints_are_compared_as_one_row_per_document(spark):
     assert (row.near, row.text) == (1 / 3, "1.0:00000007 1.3:fffffffb 2.3:00000009")
 
 
+def test_shuffle_files_of_a_stored_table_are_freed(spark, tmp_path):
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {files.apply(i).getName() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_")}
+
+    before = shuffled()
+    batches.stored(spark, spark.range(1000).repartition(3, "id"), str(tmp_path), "ids")
+    made = shuffled() - before
+    batches.free_shuffles(spark)
+    waited = time.monotonic() + 10
+    while made & shuffled() and time.monotonic() < waited:
+        time.sleep(0.2)
+    assert made and not made & shuffled()
+
+
 def test_stages_keep_the_columns_of_documents(spark, small_dir):
     import corpus_pipeline
 
