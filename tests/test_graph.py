@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from meridian import session
 from meridian.operators import graph as g
@@ -245,6 +247,22 @@ def test_pagerank_step_never_shuffles_the_link_table(spark, scratch):
     assert not graph.shares.storageLevel.useMemory
 
 
+def test_links_from_a_table_are_not_written_again(spark, scratch):
+    """Merged links that were read from a table are ranked from there."""
+    from meridian.operators.pagerank import prepare_graph
+
+    nodes = spark.createDataFrame([(v,) for v in range(4)], "node BIGINT")
+    pairs = spark.createDataFrame([(0, 1, 2), (0, 2, 1), (3, 0, 1)], "src BIGINT, dst BIGINT, w BIGINT")
+    pairs.write.parquet(scratch + "/links")
+    for stored, written in ((False, ["nodes", "pairs", "shares", "sources"]), (True, ["nodes", "shares", "sources"])):
+        folder = f"{scratch}/graph_{stored}"
+        graph = prepare_graph(nodes, spark.read.parquet(scratch + "/links"), folder, stored=stored)
+        shares = {(r.src, r.dst): r.share for r in graph.shares.collect()}
+        graph.release()
+        assert shares == {(0, 1): 2 / 3, (0, 2): 1 / 3, (3, 0): 1.0}
+        assert sorted(os.listdir(folder)) == written
+
+
 def test_empty_graph_gives_no_ranks(spark):
     nodes = spark.createDataFrame([], "node BIGINT")
     links = spark.createDataFrame([], "src BIGINT, dst BIGINT")
