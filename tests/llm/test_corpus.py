@@ -10,6 +10,7 @@ import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -108,6 +109,20 @@ def test_packing_places_every_piece_once_without_gaps(spark, ranks):
         assert row.ids_crc32 == zlib.crc32(ids[row.start : row.start + row.length].tobytes())
 
 
+def test_encoding_a_large_batch_takes_memory_for_a_slice_at_a_time(ranks):
+    batch = pa.RecordBatch.from_arrays([pa.array([b"some words " * 1000] * 360)], names=["text"])  # 4 MB
+    encoder = units.library_encoder(ranks)
+    encoder([b"some words " * 100_000])  # fills the tables that all calls share
+    tracemalloc.start()
+    try:
+        tokens = sum(len(encoder(part.column(0).to_pylist())[0]) for part in batches.slices(batch, 0))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert tokens == 360 * len(encoder([b"some words " * 1000])[0])
+    assert peak < 30 * batch.nbytes
+
+
 def test_counts_of_the_quality_rules():
     counts, _ = quality_rules.statistics("a b c a b c\n\nx #$\nx #$\nq".encode())
     assert counts == [11, 13, 4, 1, 6]
