@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from meridian.llm import ngram_join
@@ -96,3 +98,16 @@ def test_shared_ngrams_are_counted_over_all_texts(spark):
             held[gram] = held.get(gram, 0) + 1
     want = {ngram_join.set_id(s): sum(held[g] > 1 for g in s.tolist()) for s in sets}
     assert found == {i: n for i, n in want.items() if n}
+
+
+def test_sets_of_a_large_batch_take_memory_for_a_slice_at_a_time():
+    batch = pa.RecordBatch.from_arrays([pa.array([b"some words " * 1000] * 360)], names=["text"])  # 4 MB
+    ngram_join.batch_shingles(batch, 5)  # fills the tables that all calls share
+    tracemalloc.start()
+    try:
+        sets = ngram_join.batch_shingles(batch, 5)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [len(s) for s in sets] == [2] * 360
+    assert peak < 20 * batch.nbytes
